@@ -137,7 +137,8 @@ def first_headlines(candidates: DataFrame, order_columns) -> DataFrame:
     ``min`` over a struct is a partial aggregate, so a headline repeated across many responses is
     collapsed map-side before the shuffle.
     """
-    winner = F.min(F.struct(*[F.col(c) for c in order_columns], F.col("source"), F.col("date"))).alias("w")
+    key = [F.col(c).alias(f"k{i}") for i, c in enumerate(order_columns)]
+    winner = F.min(F.struct(*key, F.col("source").alias("source"), F.col("date").alias("date"))).alias("w")
     return candidates.groupBy("title", "url").agg(winner).select(
         F.col("w.source").alias("source"), "title", "url", F.col("w.date").alias("date")
     )
