@@ -20,8 +20,8 @@ def lenient_date(col: Column | str) -> Column:
     s = strip_unicode(col)
     iso = F.regexp_extract(s, _ISO_DAY, 1)
     return (
-        F.when(F.length(iso) > 0, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
-        .when(s.rlike(_US_DAY), F.try_to_date(s, F.lit("MM/dd/yyyy")))
+        F.when(F.length(iso) > 0, F.try_to_date(iso, "yyyy-MM-dd"))
+        .when(s.rlike(_US_DAY), F.try_to_date(s, "MM/dd/yyyy"))
     )
 
 
