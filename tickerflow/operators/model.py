@@ -30,11 +30,12 @@ UNLIMITED_DEPTH = 30
 @dataclass(frozen=True)
 class ForestSettings:
     n_trees: int = 300
-    max_depth: int | None = 12
+    max_depth: int | None = None
     min_leaf: int = 3
     class_weight: str = "balanced"
     seed: int = 42
     max_bins: int = 32
+    max_memory_mb: int = 1024
 
     @property
     def depth(self) -> int:
@@ -60,6 +61,7 @@ def build_pipeline(features, settings: ForestSettings) -> Pipeline:
         maxBins=settings.max_bins,
         seed=settings.seed,
         cacheNodeIds=True,
+        maxMemoryInMB=settings.max_memory_mb,
     )
     return Pipeline(stages=[indexer, encoder, assembler, forest])
 
