@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.labels import binary_label
 from tickerflow.operators import analyst, dataset, evaluation
-from tickerflow.operators.model import ForestSettings, fit_forest, save_model, score
+from tickerflow.operators.model import ForestSettings, fit_forest, load_model, save_model, score
 from tickerflow.plans.context import Chain
 from tickerflow.plans.labels import BINARY_LABEL_SQL, DEDUP_LABELS_SQL
 from tickerflow.plans.market import LABELED_FEATURES_SQL
@@ -194,14 +194,24 @@ def train_signal_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train(c).metrics
 
 
+def _holdout(c: Chain) -> DataFrame:
+    """Hold-out predictions of the saved model, fitting and saving it first if there is none."""
+    try:
+        model = load_model(c.model_dir("signal_model"))
+    except Exception:
+        return _train(c).preds
+    test = c.positioned.where(F.col("position") >= c.cut)
+    return score(model, test).select("date", "symbol", "label", "prediction", "p_up")
+
+
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hold-out row with its label, the model's prediction and up-probability."""
-    return _train(Chain(spark, tables_dir)).preds
+    return _holdout(Chain(spark, tables_dir))
 
 
 def holdout_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall classification report of the forest on the chronological hold-out."""
-    return evaluation.classification_report(_train(Chain(spark, tables_dir)).preds)
+    return evaluation.classification_report(_holdout(Chain(spark, tables_dir)))
 
 
 def _fold_accuracy(c: Chain, train_rows: DataFrame, bounds, settings: ForestSettings) -> list[tuple[int, int, int, float]]:

@@ -8,7 +8,7 @@ stopped part way, leaves exactly one copy of its rows. Readers see the union of
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
@@ -16,8 +16,7 @@ BATCH_COL = "batch"
 
 def write_batch(df: DataFrame, path: str, batch: str, fmt: str = "parquet") -> int:
     """Replace partition ``batch`` of the table at ``path`` with ``df``; returns rows written."""
-    obs = Observation(f"rows_{abs(hash((path, batch)))}")
-    out = df.withColumn(BATCH_COL, F.lit(batch)).observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = df.withColumn(BATCH_COL, F.lit(batch))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -25,7 +24,8 @@ def write_batch(df: DataFrame, path: str, batch: str, fmt: str = "parquet") -> i
         .format(fmt)
         .save(path)
     )
-    return int(obs.get.get("rows", 0))
+    written = df.sparkSession.read.format(fmt).load(path)
+    return written.where(F.col(BATCH_COL) == F.lit(batch)).count()
 
 
 def read_batches(spark: SparkSession, path: str, schema=None, exclude: str | None = None) -> DataFrame | None:
@@ -58,6 +58,5 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", if_not_empty: bo
             return write_table(df, path, fmt)
         finally:
             df.unpersist()
-    obs = Observation(f"rows_{abs(hash(path))}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
-    return int(obs.get.get("rows", 0))
+    df.write.mode("overwrite").format(fmt).save(path)
+    return df.sparkSession.read.format(fmt).load(path).count()
