@@ -18,7 +18,8 @@ PRICE = "adj_close"
 
 
 def symbol_window(symbol: str = "symbol", date: str = "date"):
-    return Window.partitionBy(symbol).orderBy(F.asc_nulls_last(date))
+    """Rows of one symbol in date order (price rows always carry a date)."""
+    return Window.partitionBy(symbol).orderBy(F.asc(date))
 
 
 def ratio_return(later: Column, earlier: Column) -> Column:

@@ -53,11 +53,13 @@ def _price_struct():
 def latest_bars(bars: DataFrame) -> DataFrame:
     """One row per (symbol, date): the bar of the newest download.
 
-    ``min`` over a struct led by the ordering key is a partial aggregate, so repeated downloads of
-    the same bar collapse before the shuffle.
+    The bars are hash-partitioned by symbol alone. That placement satisfies this aggregate on
+    (symbol, date) and every later per-symbol window, so the whole feature chain runs on a single
+    shuffle; the aggregate's sort by (symbol, date) is also the order the windows need. A symbol's
+    partition is bounded by its trading calendar times the downloads covering it.
     """
     best = F.min(F.struct(*_newest_first_key(), *_price_struct())).alias("b")
-    return bars.groupBy("symbol", "date").agg(best).select(
+    return bars.repartition("symbol").groupBy("symbol", "date").agg(best).select(
         "date", "symbol", *[F.col(f"b.{c}").alias(c) for c in PRICE_COLUMNS]
     )
 
