@@ -2,9 +2,9 @@
 
 Lexicon scoring: each title is tokenised with built-in array functions, every token carries the
 three tokens before it, and the exploded tokens are matched against the lexicon with broadcast
-hash joins (the lexicon is a bounded dimension table). Token contributions are summed per headline;
-since a headline's tokens sit next to each other in one partition, the partial aggregate emits one
-row per headline before the shuffle.
+hash joins (the lexicon is a bounded dimension table, at most a few thousand words). Token
+contributions are summed per headline; a headline's tokens sit next to each other in one
+partition, so the partial aggregate emits one row per headline before the shuffle.
 
 Model scoring runs a three-class transformer (ONNX weights plus a tokenizer) through an
 Arrow-batched ``predict_batch_udf``, loading the model once per Python worker.
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.text import tokens
+from tickerflow.operators.parallel import spread
 
 # Weights of a booster 1, 2 and 3 tokens before a sentiment word, and the factor applied when a
 # negation is among those three tokens.
@@ -45,8 +46,13 @@ def _lookup(lexicon: DataFrame, kinds, name: str) -> DataFrame:
 
 
 def token_contributions(df: DataFrame, lexicon: DataFrame, key_columns, text: str = "title") -> DataFrame:
-    """One row per token (at least one per input row), with the token's signed contribution or NULL."""
-    toks = df.select(*key_columns, tokens(text).alias("_toks"))
+    """Signed contributions of the tokens that match a lexicon word, plus one NULL-contribution row
+    per input row so that rows without any match still reach the per-row sum.
+
+    Only word matches go through the booster / negation lookups, so the three modifier joins see a
+    small fraction of the tokens.
+    """
+    toks = spread(df.select(*key_columns, text)).select(*key_columns, tokens(text).alias("_toks"))
     context = F.transform(
         "_toks",
         lambda t, i: F.struct(
@@ -56,16 +62,14 @@ def token_contributions(df: DataFrame, lexicon: DataFrame, key_columns, text: st
             F.get(F.col("_toks"), i - 3).alias("p3"),
         ),
     )
-    exploded = toks.select(*key_columns, F.explode_outer(context).alias("c")).select(*key_columns, "c.*")
+    exploded = toks.select(*key_columns, F.explode(context).alias("c")).select(*key_columns, "c.*")
     words = F.broadcast(
         lexicon.where(F.col("kind") == "word").select(F.col("token").alias("w_tok"), F.col("valence").alias("v"))
     )
-    joined = exploded.join(words, exploded["tok"] == words["w_tok"], "left")
-    mods = {}
+    joined = exploded.join(words, exploded["tok"] == words["w_tok"], "inner")
     for d in (1, 2, 3):
         m = _lookup(lexicon, ("booster", "negation"), f"m{d}")
         joined = joined.join(m, joined[f"p{d}"] == m[f"m{d}_tok"], "left")
-        mods[d] = m
     v = F.col("v")
     boost = F.lit(0.0)
     negated = F.lit(False)
@@ -74,7 +78,9 @@ def token_contributions(df: DataFrame, lexicon: DataFrame, key_columns, text: st
         boost = boost + F.when(kind == "booster", F.col(f"m{d}_v") * F.lit(weight)).otherwise(F.lit(0.0))
         negated = negated | F.coalesce(kind == "negation", F.lit(False))
     contribution = (v + F.signum(v) * boost) * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
-    return joined.select(*key_columns, F.when(v.isNotNull(), contribution).alias("contribution"))
+    matched = joined.select(*key_columns, contribution.alias("contribution"))
+    every_row = df.select(*key_columns, F.lit(None).cast("double").alias("contribution"))
+    return matched.unionByName(every_row)
 
 
 def lexicon_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "seq", text: str = "title", carry=()) -> DataFrame:

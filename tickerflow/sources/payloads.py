@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.text import has_title
+from tickerflow.operators.parallel import spread
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     articles = F.lit(None).cast(f"ARRAY<{ARTICLE_TYPE}>")
     for spec in reversed(PROVIDERS):
         articles = F.when(F.col("provider") == spec.name, _articles(spec)).otherwise(articles)
+    payloads = spread(payloads)
     usable_body = (F.col("http_status") == 200) & F.col("body").isNotNull() & (F.length("body") > 0)
     df = payloads.withColumn("articles", F.when(usable_body, articles))
     reason = (
