@@ -15,6 +15,10 @@ from tickerflow.sources import csv_io, storage
 from tickerflow.sources import payloads as P
 
 
+# The rows read back equal the archive exactly.
+STAGE_CSV_ROUND_TRIP_SQL = "SELECT seq, source, title, url, date, ingested_at FROM headline_archive"
+
+
 def run_daily_signals(spark: SparkSession, tables_dir: str, end: dt.date | None = None, start: dt.date | None = None,
                       out_dir: str | None = None) -> DataFrame:
     """Landed news and quotes to saved model, per-symbol metrics and the latest signals.
