@@ -9,7 +9,7 @@ from tickerflow.plans import market, news
 from tickerflow.plans.market import LABELED_FEATURES_SQL
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_daily_distinct_headlines_within_five_percent(spark, scale):
     d = data_dir(scale)
     exact = dict(duck(d).execute(

@@ -70,13 +70,18 @@ def late_arrival_audit(archive: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_headlines(archive: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per date: exact rows and a HyperLogLog++ estimate of distinct (title, url) pairs.
+def approx_daily_distinct_headlines(archive: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per date: exact rows and a sketch estimate of distinct (title, url) pairs.
 
-    Pairs with a NULL title or url are not counted. rsd 0.01 keeps every estimate well inside 5%.
+    Pairs with a NULL title or url are not counted. The DataSketches HLL sketch keeps an exact
+    list of hashed coupons while a day is small and switches to 2^lg_config_k registers (relative
+    standard error about 0.8% at 14) when it grows; sketches merge map-side, so no day's headlines
+    are gathered in one place. The pair enters the sketch as one 64-bit hash of both columns.
     """
-    pair = F.when(F.col("title").isNotNull() & F.col("url").isNotNull(), F.struct("title", "url"))
+    pair = F.when(F.col("title").isNotNull() & F.col("url").isNotNull(), F.xxhash64("title", "url"))
     return archive.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(pair, rsd).cast("double").alias("approx_distinct"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_config_k)), F.lit(0)).cast("double").alias(
+            "approx_distinct"
+        ),
     )
