@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickerflow.operators import dataset, features, merge, prices, sentiment
 from tickerflow.session import sub_dir, use_utc
 from tickerflow.sources import payloads as payload_source
+from tickerflow.sources import storage
 from tickerflow.sources.tables import read_optional, read_table
 
 
@@ -105,11 +106,18 @@ class Chain:
 
     @cached_property
     def positioned(self) -> DataFrame:
-        return dataset.with_positions(self.training_rows)
+        """Labelled rows with their (date, symbol) position, stored as a stage table.
+
+        Storing fixes the order of rows that tie on (date, symbol), so the fit, the hold-out and
+        the fold counts all see the same cut, and it ends the long lineage before training.
+        """
+        path = self.out_dir("training_rows")
+        storage.write_table(dataset.with_positions(self.training_rows), path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def n_training(self) -> int:
-        n = self.training_rows.count()
+        n = self.positioned.count()
         if n == 0:
             raise ValueError("no labelled training rows remain")
         return n

@@ -154,7 +154,6 @@ class TrainedModel:
     def __init__(self, chain: Chain, positioned: DataFrame, cut: int, settings: ForestSettings = DEFAULT_FOREST):
         self.chain = chain
         self.features = chain.feature_names
-        positioned = positioned.persist()
         self.train = positioned.where(F.col("position") < cut)
         self.test = positioned.where(F.col("position") >= cut)
         parts = chain.spark.sparkContext.defaultParallelism
@@ -172,6 +171,9 @@ def _train(c: Chain, positioned: DataFrame | None = None, settings: ForestSettin
     if positioned is None:
         positioned, cut = c.positioned, c.cut
     else:
+        path = c.out_dir(f"{name}_training_rows")
+        storage.write_table(positioned, path)
+        positioned = c.spark.read.parquet(path)
         n = positioned.count()
         if n == 0:
             raise ValueError("no labelled training rows remain")
