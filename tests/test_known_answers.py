@@ -236,3 +236,22 @@ def test_feature_columns_order_and_missing_text():
     assert dataset.feature_columns(cols) == ["vader_compound", "b_tension", "a_tension", "ret_1d", "ma_5d", "vol_10d"]
     with pytest.raises(ValueError, match="vader_compound"):
         dataset.feature_columns(["ret_1d"])
+
+
+def test_history_append_is_idempotent(spark):
+    import os
+    import uuid
+
+    from tickerflow.plans.news import append_history
+    from tickerflow.session import work_dir
+
+    schema = "source STRING, title STRING, url STRING, date DATE"
+    history = spark.createDataFrame([("GNews", "A", None, D0), ("GNews", "A", None, D0), ("NewsAPI", "B", "u", D0)], schema)
+    batch = spark.createDataFrame([("NewsAPI", "A", None, day(1)), ("Mediastack", "C", "v", day(1)),
+                                   ("NewsAPI", "B", "U", day(1))], schema)
+    path = os.path.join(work_dir(spark), "history-test", uuid.uuid4().hex)
+    first = sorted(append_history(spark, history, batch, path, "run1").collect())
+    again = sorted(append_history(spark, history, batch, path, "run1").collect())
+    assert first == again
+    assert len(first) == 5
+    assert sorted((r.title, r.url) for r in first if r.appended) == [("B", "U"), ("C", "v")]

@@ -21,9 +21,11 @@ def probability_signals(log: DataFrame, buy: float = BUY_THRESHOLD, sell: float
 
 def backtest_pairs(log: DataFrame, labeled: DataFrame) -> DataFrame:
     """Distinct logged predictions with a probability, matched to the realised next-day label."""
+    # Logged copies are identical rows, so one row per logged (run_id, symbol) is the distinct log;
+    # symbols are normalised only afterwards, so 'aaaa' and 'AAAA' stay two predictions.
     preds = (
-        log.select("run_id", "scored_on", normalize_symbol("symbol").alias("symbol"), nan_to_null("p_up").alias("p_up"))
-        .dropDuplicates(["run_id", "symbol", "scored_on", "p_up"])
+        log.dropDuplicates(["run_id", "symbol"])
+        .select("run_id", "scored_on", normalize_symbol("symbol").alias("symbol"), nan_to_null("p_up").alias("p_up"))
         .where(F.col("p_up").isNotNull())
     )
     realised = labeled.where(F.col("target_label").isNotNull()).select(
