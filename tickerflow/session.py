@@ -33,21 +33,26 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+PRIVATE_WORK_CONF = "spark.tickerflow.localWorkDir"
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, saved models and stage tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session without that setting
-    gets a fresh private folder, so tests and laptops work without configuration; a cluster
-    session must name a shared folder.
+    gets a fresh private folder (remembered for the session), so tests and laptops work without
+    configuration; a cluster session must name a shared folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        configured = spark.conf.get(PRIVATE_WORK_CONF, None)
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="tickerflow-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    spark.sparkContext.setCheckpointDir(os.path.join(configured, "rdd-checkpoints"))
+        spark.conf.set(PRIVATE_WORK_CONF, configured)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(configured, "rdd-checkpoints"))
     return configured.rstrip("/")
 
 
