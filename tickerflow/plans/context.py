@@ -4,6 +4,7 @@ zero-filled feature rows and positioned training rows."""
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ class Chain:
         self.sentiment_model_dir = sentiment_model_dir or spark.conf.get("spark.tickerflow.sentimentModelDir", None)
         self._headlines = headlines
         self.drop_bad_tension = drop_bad_tension
+        # Stage tables private to this chain live under their own run folder, so a DataFrame
+        # returned by one job keeps reading its files while another job runs.
+        self.run_id = uuid.uuid4().hex[:12]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -111,7 +115,7 @@ class Chain:
         Storing fixes the order of rows that tie on (date, symbol), so the fit, the hold-out and
         the fold counts all see the same cut, and it ends the long lineage before training.
         """
-        path = self.out_dir("training_rows")
+        path = self.run_dir("training_rows")
         storage.write_table(dataset.with_positions(self.training_rows), path)
         return self.spark.read.parquet(path)
 
@@ -130,6 +134,9 @@ class Chain:
         tag = hashlib.sha1(self.tables_dir.encode("utf-8")).hexdigest()[:12]
         return sub_dir(self.spark, "models", f"{name}-{tag}")
 
+    def run_dir(self, *parts: str) -> str:
+        return self.out_dir("runs", self.run_id, *parts)
+
     def out_dir(self, *parts: str) -> str:
         tag = hashlib.sha1(self.tables_dir.encode("utf-8")).hexdigest()[:12]
         return sub_dir(self.spark, "tables", tag, *parts)

@@ -102,6 +102,9 @@ class StagedChain(Chain):
     def out_dir(self, *parts: str) -> str:
         return "/".join([self._out, *parts])
 
+    def run_dir(self, *parts: str) -> str:
+        return self.out_dir(*parts)
+
 
 def stage_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline archive written as CSV with a header and read back with its declared schema."""

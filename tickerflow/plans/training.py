@@ -171,7 +171,7 @@ def _train(c: Chain, positioned: DataFrame | None = None, settings: ForestSettin
     if positioned is None:
         positioned, cut = c.positioned, c.cut
     else:
-        path = c.out_dir(f"{name}_training_rows")
+        path = c.run_dir(f"{name}_training_rows")
         storage.write_table(positioned, path)
         positioned = c.spark.read.parquet(path)
         n = positioned.count()
