@@ -119,9 +119,15 @@ class Chain:
         storage.write_table(dataset.with_positions(self.training_rows), path)
         return self.spark.read.parquet(path)
 
+    @cached_property
+    def counted_positions(self) -> DataFrame:
+        """Positions computed on the fly, for jobs that only count rows per key (tie order among
+        equal keys does not change any count)."""
+        return dataset.with_positions(self.training_rows)
+
     @cached_property
     def n_training(self) -> int:
-        n = self.positioned.count()
+        n = self.training_rows.count()
         if n == 0:
             raise ValueError("no labelled training rows remain")
         return n

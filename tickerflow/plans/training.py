@@ -113,7 +113,8 @@ def _training_table(c: Chain) -> DataFrame:
 def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled training rows: keys, zero-filled features, symbol index and 0/1 label."""
     c = Chain(spark, tables_dir)
-    c.n_training  # fails when no labelled row remains
+    if c.training_rows.isEmpty():
+        raise ValueError("no labelled training rows remain")
     return _training_table(c)
 
 
@@ -125,20 +126,20 @@ def training_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chrono_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (date, symbol): rows in the first 80% (train) and the rest (test) in time order."""
     c = Chain(spark, tables_dir)
-    return dataset.chrono_split_counts(c.positioned, c.cut)
+    return dataset.chrono_split_counts(c.counted_positions, c.cut)
 
 
 def time_series_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three expanding folds over the train rows, counted per (date, symbol)."""
     c = Chain(spark, tables_dir)
-    train = c.positioned.where(F.col("position") < c.cut)
+    train = c.counted_positions.where(F.col("position") < c.cut)
     return dataset.time_series_fold_counts(train, c.cut)
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced class weights over the train rows."""
     c = Chain(spark, tables_dir)
-    return dataset.class_weights(c.positioned.where(F.col("position") < c.cut))
+    return dataset.class_weights(c.counted_positions.where(F.col("position") < c.cut))
 
 
 # ---- jobs: model ----------------------------------------------------------------------------
