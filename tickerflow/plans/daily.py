@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.operators import features, merge, prices, sentiment
+from tickerflow.operators import features, merge, prices
 from tickerflow.plans.context import Chain
 from tickerflow.plans.scoring import latest_signals
 from tickerflow.plans.training import _train

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerflow.functions.text import WHITESPACE_CLASS
 from tickerflow.operators import features, prices

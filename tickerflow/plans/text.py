@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerflow.functions.text import WHITESPACE_CLASS
 from tickerflow.operators import merge, sentiment

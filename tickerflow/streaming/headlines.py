@@ -10,7 +10,6 @@ response lands days after it was fetched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.sources import payloads as P
