@@ -64,7 +64,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' UTF-8 bytes in a row, and the n + 1 offsets of the texts in them; null is empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     if data is None or at[-1] == at[0]:
