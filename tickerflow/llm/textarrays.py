@@ -90,6 +90,10 @@ class Hasher:
         return mix(raw + U64(length))
 
 
+#: Bytes as they are, but ASCII characters other than letters and digits as spaces.
+WITHOUT_SIGNS = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the n + 1 offsets of the texts in the list of words."""
     inside = ~IS_SPACE[data]
