@@ -28,8 +28,8 @@ from tickerflow.llm.tables import read, stored
 from tickerflow.llm.textarrays import U64, as_long, blocks, mix, per_text, word_hashes
 
 SHINGLE_WORDS = 5
-#: A pair at similarity 0.85 misses all 16 bands of 4 coordinates once in 130,000 times.
-BANDS = 16
+#: A pair at similarity 0.8 misses all 20 bands of 4 coordinates once in 37,000 times.
+BANDS = 20
 BAND_ROWS = 4
 #: Shingles in one block of a bucket; two blocks are compared at a time.
 BLOCK_SHINGLES = 1_000_000
