@@ -32,7 +32,8 @@ def recognised_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines of other documents that many sites share; those left empty by it go."""
     left = remove_boilerplate(docs)
-    return left.where((F.col("n_removed") == 0) | (F.trim("doc.text") != "")).select("doc.*")
+    kept = left.where((F.col("n_removed") == 0) | (F.trim("doc.text") != "")).select("doc.*")
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

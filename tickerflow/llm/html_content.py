@@ -58,11 +58,13 @@ PRIOR = {
     ("article", 1): 20, ("article", 0): 0.2, ("frame", 0): 40, ("frame", 1): 0.2, ("against", 0): 40, ("against", 1): 0.2,
     ("for", 1): 20, ("for", 0): 0.5,
 }
-#: Features that may decide alone; the log-odds of others, which vary between sites, stay within 1.
-STRONG = {"article": 6.0, "frame": 6.0, "against": 6.0, "for": 3.0}
-#: Chance, at least, that a child's label differs from its parent's, and at most, that a part which is
-#: marked as something else holds content.
-CHANGE, EXCEPTION = 0.05, 0.001
+#: How far a feature's log-odds may go: what marks a part may decide alone, while boxes, lists and tables
+#: serve menus on some sites and articles on others, whatever the labelled pages hold.
+LIMITS = {"article": 6.0, "frame": 6.0, "against": 6.0, "for": 3.0, "box": 0.3, "list": 0.3, "table": 0.3}
+#: Chance, at least, that a part without content has a child with some, and the reverse.
+CHANGE = (0.05, 0.3)
+#: Chance that a part which is marked as something else holds content.
+EXCEPTION = 0.001
 
 
 def parse(html: str) -> list[list]:
@@ -141,9 +143,9 @@ def potentials(counts: dict[tuple, float]) -> tuple[dict[str, float], list[list[
     counts = Counter(PRIOR) + Counter(counts)
     own = {}
     for name in {key[0] for key in counts if key[0] != "within"}:
-        limit = STRONG.get(name, 1.0)
+        limit = LIMITS.get(name, 1.0)
         own[name] = max(-limit, min(limit, math.log((counts[name, 1] + 0.5) / (counts[name, 0] + 0.5))))
-    change = [max(CHANGE, (counts["within", a, 1 - a] + 1) / (counts["within", a, 0] + counts["within", a, 1] + 2)) for a in (0, 1)]
+    change = [max(CHANGE[a], (counts["within", a, 1 - a] + 1) / (counts["within", a, 0] + counts["within", a, 1] + 2)) for a in (0, 1)]
     return own, [[1 - change[0], change[0]], [change[1], 1 - change[1]]]
 
 
