@@ -139,14 +139,15 @@ def sort_out(rows: DataFrame, digit: str, *fields: str) -> tuple[DataFrame, Data
     whose digit has company in other texts, one for each text, with the number of its like."""
     texts = stored(rows.groupBy(digit, "whole").agg(F.sum("n").alias("n"), F.min(F.struct(*fields)).alias("one")))
     settled = rows.join(texts.where("n > 1").select(digit, "whole"), [digit, "whole"])
-    several = texts.groupBy(digit).agg(F.count("*").alias("texts")).where("texts > 1").select(digit)
+    several = stored(texts.groupBy(digit).agg(F.count("*").alias("texts")).where("texts > 1").select(digit))
     return settled, texts.join(several, digit).select("one.*", "n")
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Stretches of each text (row, text) that repeated windows cover: (row, spans), overlaps not merged."""
     runs = stored(texts.mapInArrow(_runs, "row long, start int, length int, place int, gram long, whole long"))
-    grams = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Stored, so that the join deals out both sides itself and can split a frequent digit's rows.
+    grams = stored(runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
     common = stored(runs.join(grams, "gram").withColumn("n", F.lit(1)))
     whole_runs, open_runs = sort_out(common, "gram", "row", "start", "length", "place")
     asked = open_runs.groupBy("row").agg(F.collect_list(F.struct("row", "start", "length", "place", "n")).alias("asked"))
