@@ -1,9 +1,10 @@
 """Benchmark decontamination: passages of training texts that copy or rework a test item.
 
-Every item's word trigrams are looked up in the whole corpus, and the rarer half of those that occur
-become its seeds, so each item has seeds however common its words are. Where a text holds a seed, the item is
-aligned with the surrounding passage by Smith-Waterman over words, which scores copies with words
-changed, added or left out. The score is relative to that of the item with itself.
+Every item's word trigrams are looked up in the whole corpus. Those that occur become its seeds unless they
+are more than ten times as frequent as the item's median, so each item has seeds however common its words
+are. Where a text holds two seeds in line, the item is aligned with the surrounding passage by
+Smith-Waterman over words, which scores copies with words changed, added or left out. The score is relative
+to that of the item with itself.
 
 Words are runs of letters and digits with A-Z lower-cased. Items of fewer than three words, null ones
 included, cannot be found, and null or empty texts hold nothing. The test items go to the workers in
@@ -24,6 +25,10 @@ from tickerflow.llm.tables import read
 from tickerflow.llm.textarrays import FOLDED_VALUES, U64, WITHOUT_SIGNS, Hasher, as_long, blocks, mix, owners, text_bytes, word_spans
 
 SEED_WORDS = 3
+#: A trigram this many times as frequent as the item's median is no seed.
+COMMONER = 10
+#: Items of fewer words are aligned where a single seed occurs.
+SHORT_ITEM = 10
 MIN_SCORE = 0.5
 MISMATCH = GAP = 0.5
 #: Words of test items that are sent to the workers at a time.
@@ -120,6 +125,8 @@ def passages(items: Items, words: np.ndarray, at: np.ndarray, min_score: float)
     new = np.concatenate(([True], (np.diff(item) != 0) | (np.diff(text) != 0) | (np.diff(begin) > length[1:] // 2)))
     first = np.flatnonzero(new)
     for a, b in zip(first, np.append(first[1:], len(begin)) - 1, strict=True):
+        if a == b and length[a] >= SHORT_ITEM:
+            continue
         i, t, spare = item[a], text[a], length[a] // 2
         own = items.words[items.at[i] : items.at[i + 1]]
         start, end = max(at[t], begin[a] - spare), min(at[t + 1], begin[b] + length[a] + spare)
@@ -174,10 +181,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: float =
             at = np.minimum(np.searchsorted(grams[order], items.grams), len(grams) - 1)
             common = np.where(grams[order][at] == items.grams, n[order][at], 0)
         items.keep(common > 0)
-        by_item = np.lexsort((common[common > 0], items.owner))
-        rank = np.arange(len(by_item)) - np.searchsorted(items.owner[by_item], items.owner[by_item])
-        size = np.bincount(items.owner, minlength=len(items.ids))[items.owner[by_item]]
-        items.keep(np.sort(by_item[2 * rank < size]))
+        common = common[common > 0]
+        by_item = np.lexsort((common, items.owner))
+        first, size = np.unique(items.owner[by_item], return_index=True, return_counts=True)[1:]
+        median = np.zeros(len(items.ids))
+        median[items.owner[by_item[first]]] = common[by_item[first + size // 2]]
+        items.keep(common <= COMMONER * median[items.owner])
         items.index()
         found = texts.mapInArrow(
             _align(spark.sparkContext.broadcast(items), min_score), "doc_id long, item_id long, score double, start_byte long, end_byte long")

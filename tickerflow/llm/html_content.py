@@ -55,14 +55,14 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 
 #: Prior counts of (feature, content or not), as if seen on labelled pages.
 PRIOR = {
-    ("article", 1): 20, ("article", 0): 0.2, ("frame", 0): 40, ("frame", 1): 0.2, ("against", 0): 40, ("against", 1): 0.2,
-    ("for", 1): 20, ("for", 0): 0.5,
+    ("article", 1): 200, ("frame", 0): 200, ("against", 0): 200, ("for", 1): 20, ("for", 0): 0.5,
+    ("prose", 1): 3, ("prose", 0): 1, ("heading", 1): 3, ("heading", 0): 1, ("long", 1): 3, ("long", 0): 1, ("links", 0): 3, ("links", 1): 1,
 }
 #: How far a feature's log-odds may go: what marks a part may decide alone, while boxes, lists and tables
 #: serve menus on some sites and articles on others, whatever the labelled pages hold.
 LIMITS = {"article": 6.0, "frame": 6.0, "against": 6.0, "for": 3.0, "box": 0.3, "list": 0.3, "table": 0.3}
 #: Chance, at least, that a part without content has a child with some, and the reverse.
-CHANGE = (0.05, 0.3)
+CHANGE = (0.05, 0.1)
 #: Chance that a part which is marked as something else holds content.
 EXCEPTION = 0.001
 
@@ -145,16 +145,18 @@ def potentials(counts: dict[tuple, float]) -> tuple[dict[str, float], list[list[
     for name in {key[0] for key in counts if key[0] != "within"}:
         limit = LIMITS.get(name, 1.0)
         own[name] = max(-limit, min(limit, math.log((counts[name, 1] + 0.5) / (counts[name, 0] + 0.5))))
-    change = [max(CHANGE[a], (counts["within", a, 1 - a] + 1) / (counts["within", a, 0] + counts["within", a, 1] + 2)) for a in (0, 1)]
+    change = [max(CHANGE[a], counts["within", a, 1 - a] / (counts["within", a, 0] + counts["within", a, 1] + 1)) for a in (0, 1)]
     return own, [[1 - change[0], change[0]], [change[1], 1 - change[1]]]
 
 
 def marginals(nodes: list[list], own: dict[str, float], within: list[list[float]]) -> list[float]:
     """Each node's probability of being content, by sum-product messages up and down the tree."""
     odds = [math.exp(sum(own.get(f, 0.0) for f in features)) for _, features, _ in nodes]
-    marked = [[1 - EXCEPTION, EXCEPTION], within[1]]
-    # (parent not content, parent content) x (child not content, child content)
-    pairs = [marked if "frame" in nodes[parent][1] or "against" in nodes[parent][1] else within for parent, _, _ in nodes]
+    marked = ["frame" in features or "against" in features for _, features, _ in nodes]
+    # (parent not content, parent content) x (child not content, child content); a part that is marked as
+    # something else tells nothing about what surrounds it.
+    exception, even = [[1 - EXCEPTION, EXCEPTION], within[1]], [[0.5, 0.5], [0.5, 0.5]]
+    pairs = [exception if marked[node[0]] else even if own_mark else within for node, own_mark in zip(nodes, marked, strict=True)]
     up = [1.0] * len(nodes)  # what a node tells its parent, as odds for content
     for i in range(len(nodes) - 1, 0, -1):
         (n0, n1), (c0, c1) = pairs[i]
