@@ -48,7 +48,7 @@ def join_tension(df: DataFrame, tension: DataFrame | None) -> DataFrame:
     """
     if tension is None or tension.isEmpty():
         return df
-    return df.join(F.broadcast(clean_tension(tension)), "date", "left")
+    return df.join(clean_tension(tension), "date", "left")
 
 
 def validate_tension_dates(tension: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def validate_tension_dates(tension: DataFrame) -> DataFrame:
 def usable_tension(tension: DataFrame) -> DataFrame:
     """Tension rows that join cleanly: dated, and the only row of their date."""
     bad = validate_tension_dates(tension).where(F.col("date").isNotNull()).select("date")
-    return tension.where(F.col("date").isNotNull()).join(F.broadcast(bad), "date", "left_anti")
+    return tension.where(F.col("date").isNotNull()).join(bad, "date", "left_anti")
 
 
 def unmatched_news_days(archive: DataFrame, prices: DataFrame) -> DataFrame:

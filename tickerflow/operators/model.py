@@ -36,6 +36,8 @@ class ForestSettings:
     seed: int = 42
     max_bins: int = 32
     max_memory_mb: int = 1024
+    #: About so many training rows at most grow the trees, chosen evenly over time; the hold-out stays whole.
+    max_fit_rows: int = 20_000
 
     @property
     def depth(self) -> int:
@@ -44,7 +46,7 @@ class ForestSettings:
 
 def build_pipeline(features, settings: ForestSettings) -> Pipeline:
     indexer = StringIndexer(inputCol="symbol", outputCol=INDEX_COL, stringOrderType="alphabetAsc", handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[INDEX_COL], outputCols=[ONE_HOT_COL], dropLast=True, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=[INDEX_COL], outputCols=[ONE_HOT_COL], dropLast=True)
     assembler = VectorAssembler(inputCols=[*features, ONE_HOT_COL], outputCol=FEATURES_COL, handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol=FEATURES_COL,
@@ -86,6 +88,9 @@ def fit_forest(train: DataFrame, features, settings: ForestSettings = ForestSett
     """
     indexer = build_pipeline(features, settings).getStages()[0]
     indexer_model = indexer.fit((symbols if symbols is not None else train).select("symbol"))
+    rows = train.count()
+    if rows > settings.max_fit_rows:
+        train = train.where(F.pmod(F.xxhash64("position", F.lit(settings.seed)), F.lit(rows)) < settings.max_fit_rows)
     data = add_balanced_weights(train) if settings.class_weight else train
     data = prepare_for_fit(indexer_model.transform(data), partitions).persist()
     try:

@@ -14,7 +14,7 @@ from tickerflow.operators import dataset, features, merge, prices, sentiment
 from tickerflow.session import sub_dir, use_utc
 from tickerflow.sources import payloads as payload_source
 from tickerflow.sources import storage
-from tickerflow.sources.tables import read_optional, read_table
+from tickerflow.sources.tables import folder_size, read_optional, read_table
 
 
 class Chain:
@@ -104,6 +104,13 @@ class Chain:
         return dataset.fill_null_features(self.merged_labeled, self.feature_names)
 
     # ---- training ---------------------------------------------------------------------------
+    @cached_property
+    def symbols(self) -> DataFrame:
+        """All symbols with feature rows, stored once for every fit of the chain."""
+        path = self.run_dir("symbols")
+        storage.write_table(self.filled.select("symbol").distinct(), path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def training_rows(self) -> DataFrame:
         return dataset.label_rows(self.filled)
@@ -137,7 +144,9 @@ class Chain:
         return dataset.split_point(self.n_training)
 
     def model_dir(self, name: str = "signal_model") -> str:
-        tag = hashlib.sha1(self.tables_dir.encode("utf-8")).hexdigest()[:12]
+        """Models belong to the tables' present files: changed tables have no model until one is trained."""
+        size, files = folder_size(self.spark, self.tables_dir)
+        tag = hashlib.sha1(f"{self.tables_dir} {size} {files}".encode()).hexdigest()[:12]
         return sub_dir(self.spark, "models", f"{name}-{tag}")
 
     def run_dir(self, *parts: str) -> str:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tickerflow.operators import features, merge, prices
 from tickerflow.plans.context import Chain
+from tickerflow.plans.news import collect_news
 from tickerflow.plans.scoring import latest_signals
 from tickerflow.plans.training import _train
 from tickerflow.sources import csv_io, storage
-from tickerflow.sources import payloads as P
+from tickerflow.sources.tables import read_optional
 
 
 # The rows read back equal the archive exactly.
@@ -35,10 +36,7 @@ def run_daily_signals(spark: SparkSession, tables_dir: str, end: dt.date | None
         return f"{out}/{name}"
 
     # 1. news collection
-    classified = P.classify_payloads(base.payloads)
-    storage.write_table(P.quarantine(classified), stage("rejected_payloads"))
-    storage.write_table(P.provider_article_counts(base.payloads), stage("provider_article_counts"))
-    written = storage.write_table(P.ingest_headlines(base.payloads), stage("headlines"), if_not_empty=True)
+    written = collect_news(base.payloads, stage("rejected_payloads"), stage("provider_article_counts"), stage("headlines"))
     if written == 0 and storage.read_batches(spark, stage("headlines")) is None:
         raise RuntimeError("news collection produced no headlines and no previous headline table exists")
     headlines = spark.read.parquet(stage("headlines")).withColumn("seq", F.monotonically_increasing_id())
@@ -57,9 +55,11 @@ def run_daily_signals(spark: SparkSession, tables_dir: str, end: dt.date | None
     scored = spark.read.parquet(stage("headlines_with_sentiment"))
 
     # 4. merge, with unusable tension rows set aside
-    tension = base.table("tension_scores")
-    storage.write_table(merge.validate_tension_dates(tension), stage("rejected_tension_dates"))
-    merged = merge.merge_market_data(price_table, scored, merge.usable_tension(tension))
+    tension = read_optional(spark, tables_dir, "tension_scores")
+    if tension is not None:
+        storage.write_table(merge.validate_tension_dates(tension), stage("rejected_tension_dates"))
+        tension = merge.usable_tension(tension)
+    merged = merge.merge_market_data(price_table, scored, tension)
     storage.write_table(merged, stage("merged_features"))
 
     # 5. market features and labels

@@ -10,6 +10,7 @@ from tickerflow.functions.text import WHITESPACE_CLASS
 from tickerflow.operators import features, prices
 from tickerflow.plans.context import Chain
 from tickerflow.sources import quotes as quote_source
+from tickerflow.sources import storage
 
 # ---- reference SQL (DuckDB, views named after the input tables) -----------------------------
 
@@ -169,9 +170,18 @@ def map_tickers_to_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quote_source.map_tickers_to_symbols(c.table("quote_downloads"), c.table("ticker_map"))
 
 
-def daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The long daily price table over all dates: newest download wins per (symbol, date)."""
-    return Chain(spark, tables_dir).prices
+def daily_prices(spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Write the long daily price table, by default over all dates: newest download wins per (symbol, date).
+
+    ``start`` and ``end`` restrict it, both included; it is an error if no bar is left.
+    """
+    c = Chain(spark, tables_dir)
+    date_range = prices.default_date_range(start, end) if start or end else None
+    table = prices.ingest_prices(c.table("quote_downloads"), c.table("ticker_map"), date_range)
+    path = c.out_dir("prices")
+    if storage.write_table(table, path) == 0:
+        raise ValueError("no price bar falls in the date range")
+    return spark.read.parquet(path)
 
 
 def price_date_range(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
@@ -233,8 +243,11 @@ def multi_horizon_labels(spark: SparkSession, tables_dir: str, horizons=(1, 5, 1
 
 
 def label_market_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily prices with returns, moving averages, volatility and the next-day label."""
-    return Chain(spark, tables_dir).labeled
+    """Write daily prices with returns, moving averages, volatility and the next-day label."""
+    c = Chain(spark, tables_dir)
+    path = c.out_dir("labeled_features")
+    storage.write_table(c.labeled, path)
+    return spark.read.parquet(path)
 
 
 def label_balance_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:

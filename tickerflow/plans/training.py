@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.labels import binary_label
 from tickerflow.operators import analyst, dataset, evaluation
+from tickerflow.operators import features as market_features
 from tickerflow.operators.model import ForestSettings, fit_forest, load_model, save_model, score
 from tickerflow.plans.context import Chain
 from tickerflow.plans.labels import BINARY_LABEL_SQL, DEDUP_LABELS_SQL
 from tickerflow.plans.market import LABELED_FEATURES_SQL
 from tickerflow.plans.text import MERGE_MARKET_DATA_SQL
 from tickerflow.sources import storage
+from tickerflow.sources.tables import exists
 
 FEATURES = ("vader_compound", "strait_tension", "port_tension", "airspace_tension", "cable_tension",
             "ret_1d", "ret_5d", "ma_5d", "ma_20d", "vol_10d")
@@ -158,7 +160,7 @@ class TrainedModel:
         self.train = positioned.where(F.col("position") < cut)
         self.test = positioned.where(F.col("position") >= cut)
         parts = chain.spark.sparkContext.defaultParallelism
-        self.model = fit_forest(self.train, self.features, settings, partitions=parts, symbols=chain.filled)
+        self.model = fit_forest(self.train, self.features, settings, partitions=parts, symbols=chain.symbols)
 
     @property
     def predictions(self) -> DataFrame:
@@ -199,10 +201,9 @@ def train_signal_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _holdout(c: Chain) -> DataFrame:
     """Hold-out predictions of the saved model, fitting and saving it first if there is none."""
-    try:
-        model = load_model(c.model_dir("signal_model"))
-    except Exception:
+    if not exists(c.spark, c.model_dir("signal_model")):
         return _train(c).preds
+    model = load_model(c.model_dir("signal_model"))
     test = c.positioned.where(F.col("position") >= c.cut)
     return score(model, test).select("date", "symbol", "label", "prediction", "p_up")
 
@@ -223,7 +224,7 @@ def _fold_accuracy(c: Chain, train_rows: DataFrame, bounds, settings: ForestSett
     for fold, train_end, test_end in bounds:
         fit_rows = train_rows.where(F.col("position") < train_end)
         test_rows = train_rows.where((F.col("position") >= train_end) & (F.col("position") < test_end))
-        model = fit_forest(fit_rows, c.feature_names, settings, partitions=parts, symbols=c.filled)
+        model = fit_forest(fit_rows, c.feature_names, settings, partitions=parts, symbols=c.symbols)
         acc = score(model, test_rows).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         out.append((fold, train_end, test_end - train_end, float(acc) if acc is not None else None))
     return out
@@ -293,6 +294,29 @@ def train_on_analyst_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train(c, positioned, name="analyst_label_model").metrics
 
 
+#: Names under which a label column is looked for, in this order.
+LABEL_COLUMNS = ("target_label", "label", "target", "signal", "class", "direction", "y")
+
+
+def train_on_threshold_labels(spark: SparkSession, tables_dir: str, horizon: int = 1, thresh: float = 0.003,
+                              label_source: str = "threshold") -> DataFrame:
+    """The forest trained on forward returns beyond a threshold, near-flat days left out.
+
+    With ``label_source="column"`` the first label column present counts, and threshold labels only
+    if there is none.
+    """
+    c = Chain(spark, tables_dir)
+    column = next((name for name in LABEL_COLUMNS if name in c.filled.columns), None)
+    if label_source == "column" and column:
+        rows = c.filled.withColumn("label", binary_label(column))
+    else:
+        calls = market_features.add_threshold_label(c.prices, horizon, thresh).select(
+            "date", "symbol", F.col("threshold_label").alias("call"))
+        rows = c.filled.join(calls, ["date", "symbol"]).withColumn("label", binary_label("call")).drop("call")
+    positioned = dataset.with_positions(rows.where(F.col("label").isNotNull()))
+    return _train(c, positioned, name="threshold_label_model").metrics
+
+
 TRAIN_ON_ANALYST_LABELS_SUPPORT_SQL = f"""
 WITH r AS (
   SELECT f.date, f.symbol, {BINARY_LABEL_SQL.replace('@', 'l.label')} AS label

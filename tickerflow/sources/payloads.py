@@ -1,7 +1,7 @@
 """Landed news-provider responses to headline rows.
 
 Each provider returns a JSON object holding an array of article objects. The array name and
-publish-time field differ per provider; everything else is one shared Spark plan: ``from_json``
+publish-time field differ per provider; everything else is one shared Spark plan: ``try_parse_json``
 parses the body once, ``posexplode`` flattens the articles, and unusable responses are classified
 instead of raising, so one failing provider never stops the others.
 """
@@ -37,10 +37,6 @@ PROVIDER_BY_NAME = {p.name: p for p in PROVIDERS}
 ARTICLE_TYPE = "STRUCT<title: STRING, url: STRING, published: STRING>"
 
 
-def _array_schema(spec: ProviderSpec) -> str:
-    return f"`{spec.array_field}` ARRAY<STRUCT<title: STRING, url: STRING, `{spec.published_field}`: STRING>>"
-
-
 def provider_rank(provider: Column | str) -> Column:
     c = F.col(provider) if isinstance(provider, str) else provider
     expr = F.lit(None).cast("int")
@@ -50,14 +46,19 @@ def provider_rank(provider: Column | str) -> Column:
 
 
 def _articles(spec: ProviderSpec) -> Column:
-    parsed = F.from_json(F.col("body"), _array_schema(spec))
-    arr = parsed[spec.array_field]
-    return F.transform(
-        arr,
-        lambda a: F.struct(
-            a["title"].alias("title"), a["url"].alias("url"), a[spec.published_field].alias("published")
-        ),
-    )
+    """The provider's articles; an element that is no object, or whose title is no text, has a NULL title."""
+    body = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    elements = F.try_variant_get(body, f"$[0].{spec.array_field}", "array<variant>")
+
+    def article(element: Column) -> Column:
+        title = F.try_variant_get(element, "$.title", "variant")
+        return F.struct(
+            F.when(F.schema_of_variant(title) == "STRING", F.try_variant_get(element, "$.title", "string")).alias("title"),
+            F.try_variant_get(element, "$.url", "string").alias("url"),
+            F.try_variant_get(element, f"$.{spec.published_field}", "string").alias("published"),
+        )
+
+    return F.when(F.size(F.try_variant_get(body, "$", "array<variant>")) == 1, F.transform(elements, article))
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
@@ -71,13 +72,16 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     for spec in reversed(PROVIDERS):
         articles = F.when(F.col("provider") == spec.name, _articles(spec)).otherwise(articles)
     payloads = spread(payloads)
+    # Text after the object would be a second element, or no JSON at all.
+    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    is_object = (F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1) & F.json_object_keys("body").isNotNull()
     usable_body = (F.col("http_status") == 200) & F.col("body").isNotNull() & (F.length("body") > 0)
     df = payloads.withColumn("articles", F.when(usable_body, articles))
     reason = (
         F.when(F.col("http_status") != 200, "http_status")
         .when(F.col("body").isNull() | (F.length("body") == 0), "empty_body")
         .when(F.col("articles").isNotNull(), F.lit(None).cast("string"))
-        .when(F.json_object_keys("body").isNull(), "not_json")
+        .when(~F.coalesce(is_object, F.lit(False)), "not_json")
         .otherwise("no_articles")
     )
     return df.withColumn("reason", reason)
@@ -117,7 +121,10 @@ def parse_provider(payloads: DataFrame, provider: str) -> DataFrame:
 
 def provider_article_counts(payloads: DataFrame) -> DataFrame:
     """Per fetch day and provider: responses, rejected responses, articles returned and kept."""
-    classified = classify_payloads(payloads)
+    return article_counts(classify_payloads(payloads))
+
+
+def article_counts(classified: DataFrame) -> DataFrame:
     kept_articles = F.size(F.filter("articles", lambda a: has_title(a["title"])))
     return classified.groupBy("fetched_on", "provider").agg(
         F.count(F.lit(1)).alias("responses"),
@@ -129,7 +136,11 @@ def provider_article_counts(payloads: DataFrame) -> DataFrame:
 
 def headline_candidates(payloads: DataFrame) -> DataFrame:
     """Usable articles of every provider with the columns that decide which copy is kept first."""
-    rows = article_rows(classify_payloads(payloads), keep_columns=("fetched_at", "landed_at"))
+    return candidates(classify_payloads(payloads))
+
+
+def candidates(classified: DataFrame) -> DataFrame:
+    rows = article_rows(classified, keep_columns=("fetched_at", "landed_at"))
     return rows.withColumn("provider_rank", provider_rank("source"))
 
 

@@ -1,7 +1,7 @@
 """Idempotent table writes.
 
 Stored tables are Parquet folders partitioned by a ``batch`` column. A writer replaces only its
-own batch's partition (dynamic partition overwrite), so re-running a batch, or resuming one that
+own batch's partition, so re-running a batch, or resuming one that
 stopped part way, leaves exactly one copy of its rows. Readers see the union of all batches.
 """
 
@@ -15,17 +15,14 @@ BATCH_COL = "batch"
 
 
 def write_batch(df: DataFrame, path: str, batch: str, fmt: str = "parquet") -> int:
-    """Replace partition ``batch`` of the table at ``path`` with ``df``; returns rows written."""
-    out = df.withColumn(BATCH_COL, F.lit(batch))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
-        .format(fmt)
-        .save(path)
-    )
-    written = df.sparkSession.read.format(fmt).load(path)
-    return written.where(F.col(BATCH_COL) == F.lit(batch)).count()
+    """Replace partition ``batch`` of the table at ``path`` with ``df``; returns rows written.
+
+    The partition's folder is written itself, so an empty batch clears what an earlier run stored
+    and leaves a table with a schema.
+    """
+    part = f"{path}/{BATCH_COL}={batch}"
+    df.write.mode("overwrite").format(fmt).save(part)
+    return df.sparkSession.read.format(fmt).schema(df.schema).load(part).count()
 
 
 def read_batches(spark: SparkSession, path: str, schema=None, exclude: str | None = None) -> DataFrame | None:

@@ -40,3 +40,21 @@ def require_columns(df: DataFrame, columns) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
+
+
+def _folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store Spark reads; a failing store is an error."""
+    store, folder = _folder(spark, path)
+    return store.exists(folder)
+
+
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes and number of files in a folder."""
+    store, folder = _folder(spark, path)
+    summary = store.getContentSummary(folder)
+    return summary.getLength(), summary.getFileCount()
