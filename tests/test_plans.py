@@ -5,6 +5,7 @@ import io
 
 from tests.compare import data_dir
 from tickerflow.plans import market, news, text
+from tickerflow.plans.context import Chain
 
 
 def plan(df, mode: str = "formatted") -> str:
@@ -20,7 +21,7 @@ def test_date_range_reaches_scan(spark):
 
 
 def test_features_run_on_one_shuffle(spark):
-    p = plan(market.label_market_features(spark, data_dir("sf0.01")), "simple")
+    p = plan(Chain(spark, data_dir("sf0.01")).labeled, "simple")
     assert p.count("Exchange hashpartitioning") == 1
     assert "Exchange hashpartitioning(symbol#" in p
     assert "EvalPython" not in p
