@@ -220,8 +220,8 @@ def test_scoring_day_and_alignment(spark):
     per = {r.symbol: r.f for r in signals.scoring_features(signals.scoring_day_rows(df, per_symbol=True), ["f"]).collect()}
     assert per == {"A": 2.0, "B": 1.0}
     scored = spark.createDataFrame([("A", 2.0), ("Z", 3.0)], "symbol STRING, f DOUBLE")
-    layout = ["f", "missing", "sym_A", "sym_B"]
-    out = {(r.symbol, r.feature): r.value for r in signals.align_long(scored, layout, {"sym_A": "A", "sym_B": "B"}).collect()}
+    layout = spark.createDataFrame([("A", 0, "sym_A"), ("B", 1, "sym_B")], "symbol STRING, position INT, indicator STRING")
+    out = {(r.symbol, r.feature): r.value for r in signals.align_long(scored, ["f", "missing"], layout).collect()}
     assert out[("A", "sym_A")] == 1.0 and out[("Z", "sym_A")] == 0.0 and out[("Z", "sym_B")] == 0.0
     assert out[("A", "missing")] == 0.0 and out[("Z", "f")] == 3.0
 

@@ -33,7 +33,8 @@ def test_scan_prunes_columns(spark):
     assert "title" not in p.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_lexicon_scoring_stays_in_the_jvm(spark):
+def test_lexicon_scoring_moves_no_headlines(spark):
     p = plan(text.lexicon_sentiment(spark, data_dir("sf0.01")))
     assert "EvalPython" not in p
-    assert "BroadcastHashJoin" in p
+    assert "Exchange" not in p.split("Subqueries")[0]
+    assert p.count("headline_archive.parquet") == 1

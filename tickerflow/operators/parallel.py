@@ -1,17 +1,14 @@
-"""Spreading row-local, CPU-heavy work over the available cores."""
+"""Spreading row-local, CPU-heavy work over more tasks than its scan yields."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan yields fewer partitions.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """``df`` dealt out evenly over ``partitions``; without a number its scan's own partitions stay.
 
-    Text tokenising and JSON parsing cost far more than moving the rows once; a large table read
-    from many files already has enough partitions and is left as it is.
+    Worth its shuffle only for tables of few, unsplittable files, whose text would else be
+    tokenised or parsed by a few tasks.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df if partitions is None else df.repartition(partitions)

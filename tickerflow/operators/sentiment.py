@@ -1,10 +1,8 @@
 """Headline sentiment as Spark jobs.
 
-Lexicon scoring: each title is tokenised with built-in array functions, every token carries the
-three tokens before it, and the exploded tokens are matched against the lexicon with broadcast
-hash joins (the lexicon is a bounded dimension table, at most a few thousand words). Token
-contributions are summed per headline; a headline's tokens sit next to each other in one
-partition, so the partial aggregate emits one row per headline before the shuffle.
+Lexicon scoring: each title is tokenised with built-in array functions and its tokens are looked up
+in the lexicon, a bounded dimension table that travels with the query as one map. A score depends on
+its own row alone, so headlines are never shuffled.
 
 Model scoring runs a three-class transformer (ONNX weights plus a tokenizer) through an
 Arrow-batched ``predict_batch_udf``, loading the model once per Python worker.
@@ -19,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.text import tokens
-from tickerflow.operators.parallel import spread
 
 # Weights of a booster 1, 2 and 3 tokens before a sentiment word, and the factor applied when a
 # negation is among those three tokens.
@@ -37,61 +34,31 @@ def compound(s: Column) -> Column:
     return s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA))
 
 
-def _lookup(lexicon: DataFrame, kinds, name: str) -> DataFrame:
-    return F.broadcast(
-        lexicon.where(F.col("kind").isin(*kinds)).select(
-            F.col("token").alias(f"{name}_tok"), F.col("valence").alias(f"{name}_v"), F.col("kind").alias(f"{name}_kind")
-        )
-    )
+def lexicon_map(lexicon: DataFrame) -> Column:
+    """The lexicon as one value, a map from token to (kind, valence) that Spark computes once per query."""
+    entries = lexicon.where(F.col("token").isNotNull()).groupBy("token").agg(F.max(F.struct("kind", "valence")).alias("entry"))
+    return entries.agg(F.map_from_entries(F.collect_list(F.struct("token", "entry")))).scalar()
 
 
-def token_contributions(df: DataFrame, lexicon: DataFrame, key_columns, text: str = "title") -> DataFrame:
-    """Signed contributions of the tokens that match a lexicon word, plus one NULL-contribution row
-    per input row so that rows without any match still reach the per-row sum.
-
-    Only word matches go through the booster / negation lookups, so the three modifier joins see a
-    small fraction of the tokens.
-    """
-    toks = spread(df.select(*key_columns, text)).select(*key_columns, tokens(text).alias("_toks"))
-    context = F.transform(
-        "_toks",
-        lambda t, i: F.struct(
-            t.alias("tok"),
-            F.get(F.col("_toks"), i - 1).alias("p1"),
-            F.get(F.col("_toks"), i - 2).alias("p2"),
-            F.get(F.col("_toks"), i - 3).alias("p3"),
-        ),
-    )
-    exploded = toks.select(*key_columns, F.explode(context).alias("c")).select(*key_columns, "c.*")
-    words = F.broadcast(
-        lexicon.where(F.col("kind") == "word").select(F.col("token").alias("w_tok"), F.col("valence").alias("v"))
-    )
-    joined = exploded.join(words, exploded["tok"] == words["w_tok"], "inner")
-    for d in (1, 2, 3):
-        m = _lookup(lexicon, ("booster", "negation"), f"m{d}")
-        joined = joined.join(m, joined[f"p{d}"] == m[f"m{d}_tok"], "left")
-    v = F.col("v")
-    boost = F.lit(0.0)
-    negated = F.lit(False)
-    for d, weight in zip((1, 2, 3), BOOSTER_DISTANCE_WEIGHTS):
-        kind = F.col(f"m{d}_kind")
-        boost = boost + F.when(kind == "booster", F.col(f"m{d}_v") * F.lit(weight)).otherwise(F.lit(0.0))
-        negated = negated | F.coalesce(kind == "negation", F.lit(False))
-    contribution = (v + F.signum(v) * boost) * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
-    matched = joined.select(*key_columns, contribution.alias("contribution"))
-    every_row = df.select(*key_columns, F.lit(None).cast("double").alias("contribution"))
-    return matched.unionByName(every_row)
+def _contribution(found: Column, i: Column) -> Column:
+    """What the token at ``i`` adds: its valence, changed by boosters and negations among the three before it."""
+    boost, negated = F.lit(0.0), F.lit(False)
+    for distance, weight in enumerate(BOOSTER_DISTANCE_WEIGHTS, start=1):
+        before = F.get(F.col("_found"), i - distance)
+        boost = boost + F.when(before["kind"] == "booster", before["valence"] * weight).otherwise(0.0)
+        negated = negated | F.coalesce(before["kind"] == "negation", F.lit(False))
+    valence = found["valence"]
+    value = (valence + F.signum(valence) * boost) * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
+    return F.coalesce(F.when(found["kind"] == "word", value), F.lit(0.0))
 
 
 def lexicon_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "seq", text: str = "title", carry=()) -> DataFrame:
-    """(key, *carry, vader_compound): compound lexicon score of each row's text; 0 if no word matched.
-
-    ``carry`` columns must be functionally dependent on the key; they ride along the aggregate.
-    """
-    contrib = token_contributions(df, lexicon, [key, *carry], text)
-    s = F.coalesce(F.sum("contribution"), F.lit(0.0))
-    agg = contrib.groupBy(key).agg(*[F.any_value(c).alias(c) for c in carry], s.alias("_s"))
-    return agg.select(key, *carry, compound(F.col("_s")).alias("vader_compound"))
+    """(key, *carry, vader_compound): compound lexicon score of each row's text; 0 if no word matched."""
+    looked_up = df.withColumn("_lexicon", lexicon_map(lexicon)).withColumn(
+        "_found", F.transform(tokens(text), lambda token: F.try_element_at(F.col("_lexicon"), token)))
+    total = F.aggregate(F.transform("_found", _contribution), F.lit(0.0), lambda so_far, x: so_far + x)
+    return looked_up.select(key, *carry, F.coalesce(total, F.lit(0.0)).alias("_s")).select(
+        key, *carry, compound(F.col("_s")).alias("vader_compound"))
 
 
 def class_from_compound(score: Column | str) -> Column:

@@ -19,20 +19,23 @@ def probability_signals(log: DataFrame, buy: float = BUY_THRESHOLD, sell: float
     )
 
 
-def backtest_pairs(log: DataFrame, labeled: DataFrame) -> DataFrame:
-    """Distinct logged predictions with a probability, matched to the realised next-day label."""
+def backtest_pairs(log: DataFrame, labeled: DataFrame, log_columns=(), day_columns=()) -> DataFrame:
+    """Distinct logged predictions with a probability, matched to the realised next-day label.
+
+    ``log_columns`` and ``day_columns`` name further columns to keep of either table.
+    """
     # Logged copies are identical rows, so one row per logged (run_id, symbol) is the distinct log;
     # symbols are normalised only afterwards, so 'aaaa' and 'AAAA' stay two predictions.
     preds = (
         log.dropDuplicates(["run_id", "symbol"])
-        .select("run_id", "scored_on", normalize_symbol("symbol").alias("symbol"), nan_to_null("p_up").alias("p_up"))
+        .select("run_id", "scored_on", normalize_symbol("symbol").alias("symbol"), nan_to_null("p_up").alias("p_up"), *log_columns)
         .where(F.col("p_up").isNotNull())
     )
     realised = labeled.where(F.col("target_label").isNotNull()).select(
-        F.col("date").alias("scored_on"), "symbol", "target_label"
+        F.col("date").alias("scored_on"), "symbol", "target_label", *day_columns
     )
     return preds.join(realised, ["scored_on", "symbol"], "inner").select(
-        "run_id", "scored_on", "symbol", "p_up",
+        "run_id", "scored_on", "symbol", "p_up", *log_columns, *day_columns,
         F.when(F.col("target_label") == "BUY", 1.0).otherwise(0.0).alias("label"),
         F.when(F.col("p_up") > 0.5, 1.0).otherwise(0.0).alias("prediction"),
     )
@@ -61,31 +64,19 @@ def scoring_features(day_rows: DataFrame, features, keys=("symbol",)) -> DataFra
     return day_rows.groupBy(*keys).agg(*[F.avg(c).alias(c) for c in features])
 
 
-def expected_layout(features, indicators) -> list[str]:
-    """The training layout: feature names in order, then one indicator per symbol by position."""
-    return [*features, *indicators]
-
+def align_long(scored: DataFrame, features, indicators: DataFrame) -> DataFrame:
+    """One row per scored symbol and name in the model's layout, features first, then one indicator per symbol.
 
-def align_long(scored: DataFrame, layout, symbol_of_indicator=None) -> DataFrame:
-    """One row per scored symbol and expected name: the feature value, 1.0 for the symbol's own
-    indicator, 0.0 for other indicators and for names the rows lack.
-
-    The layout comes from the model (a bounded list of names), so this is a projection and a
-    generator, not a join.
+    Features that the rows lack are 0.0, and so are other symbols' indicators. ``indicators`` is the
+    layout table (symbol, position, indicator); every scored symbol meets all of it, as the result has it.
     """
-    symbol_of_indicator = symbol_of_indicator or {}
-    entries = []
-    for pos, name in enumerate(layout):
-        if name in symbol_of_indicator:
-            value = F.when(F.col("symbol") == F.lit(symbol_of_indicator[name]), 1.0).otherwise(0.0)
-        elif name in scored.columns:
-            value = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
-        else:
-            value = F.lit(0.0)
-        entries.append(F.struct(F.lit(pos).alias("position"), F.lit(name).alias("feature"), value.alias("value")))
-    return scored.select("symbol", F.inline(F.array(*entries))).select(
-        "symbol", F.col("position").cast("int"), "feature", "value"
-    )
+    values = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) if name in scored.columns else F.lit(0.0) for name in features]
+    entries = [F.struct(F.lit(i).alias("position"), F.lit(name).alias("feature"), value.alias("value"))
+               for i, (name, value) in enumerate(zip(features, values))]
+    layout = indicators.select(F.col("symbol").alias("of"), (F.col("position") + len(features)).alias("position"), "indicator")
+    own = F.when(F.col("symbol") == F.col("of"), 1.0).otherwise(0.0)
+    marks = scored.select("symbol").crossJoin(layout).select("symbol", "position", F.col("indicator").alias("feature"), own.alias("value"))
+    return scored.select("symbol", F.inline(F.array(*entries))).union(marks)
 
 
 def add_signal_columns(df: DataFrame, p: str = "p_up", buy: float = BUY_THRESHOLD, sell: float = SELL_THRESHOLD) -> DataFrame:

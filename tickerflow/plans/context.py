@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import dataset, features, merge, prices, sentiment
+from tickerflow.operators.parallel import spread
 from tickerflow.session import sub_dir, use_utc
 from tickerflow.sources import payloads as payload_source
 from tickerflow.sources import storage
@@ -21,12 +22,16 @@ class Chain:
     """Stage tables of one input folder. Nothing is computed until a job acts on a DataFrame."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, date_range=None, sentiment_model_dir: str | None = None,
-                 headlines: DataFrame | None = None, drop_bad_tension: bool = False):
+                 headlines: DataFrame | None = None, drop_bad_tension: bool = False,
+                 text_partitions: int | None = None):
         use_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
         self.date_range = date_range
         self.sentiment_model_dir = sentiment_model_dir or spark.conf.get("spark.tickerflow.sentimentModelDir", None)
+        # Text is parsed in as many tasks as its files yield, unless a number is given.
+        text_partitions = text_partitions or spark.conf.get("spark.tickerflow.textPartitions", None)
+        self.text_partitions = int(text_partitions) if text_partitions else None
         self._headlines = headlines
         self.drop_bad_tension = drop_bad_tension
         # Stage tables private to this chain live under their own run folder, so a DataFrame
@@ -41,6 +46,11 @@ class Chain:
     def archive(self) -> DataFrame:
         return self._headlines if self._headlines is not None else self.table("headline_archive")
 
+    @property
+    def texts(self) -> DataFrame:
+        """The archive as headline scoring reads it."""
+        return spread(self.archive, self.text_partitions)
+
     @property
     def lexicon(self) -> DataFrame:
         return self.table("sentiment_lexicon")
@@ -48,13 +58,13 @@ class Chain:
     @cached_property
     def lexicon_scores(self) -> DataFrame:
         """(seq, date, vader_compound) for every archived headline; NULL titles score 0."""
-        return sentiment.lexicon_sentiment(self.archive, self.lexicon, key="seq", carry=("date",))
+        return sentiment.lexicon_sentiment(self.texts, self.lexicon, key="seq", carry=("date",))
 
     @cached_property
     def scored_headlines(self) -> DataFrame:
         """Archive rows with the NULL title as '', the lexicon score and the three-class sentiment."""
         carry = ("source", "title", "url", "date")
-        scored = sentiment.lexicon_sentiment(self.archive, self.lexicon, key="seq", carry=carry)
+        scored = sentiment.lexicon_sentiment(self.texts, self.lexicon, key="seq", carry=carry)
         scored = scored.withColumn("title", F.coalesce("title", F.lit("")))
         cls = sentiment.model_sentiment(scored, self.sentiment_model_dir, text="title", lexicon_score="vader_compound")
         return scored.withColumn("finbert_sentiment", cls)
@@ -159,7 +169,7 @@ class Chain:
     # ---- payloads ---------------------------------------------------------------------------
     @property
     def payloads(self) -> DataFrame:
-        return self.table("news_payloads")
+        return spread(self.table("news_payloads"), self.text_partitions)
 
     @cached_property
     def classified_payloads(self) -> DataFrame:

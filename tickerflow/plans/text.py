@@ -109,7 +109,7 @@ FROM ({MERGE_MARKET_DATA_SQL}) GROUP BY 1
 def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compound lexicon score of every archived headline."""
     c = Chain(spark, tables_dir)
-    return sentiment.lexicon_sentiment(c.archive, c.lexicon, key="seq")
+    return sentiment.lexicon_sentiment(c.texts, c.lexicon, key="seq")
 
 
 def model_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

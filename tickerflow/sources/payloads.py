@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.text import has_title
-from tickerflow.operators.parallel import spread
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,6 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     articles = F.lit(None).cast(f"ARRAY<{ARTICLE_TYPE}>")
     for spec in reversed(PROVIDERS):
         articles = F.when(F.col("provider") == spec.name, _articles(spec)).otherwise(articles)
-    payloads = spread(payloads)
     # Text after the object would be a second element, or no JSON at all.
     parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
     is_object = (F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1) & F.json_object_keys("body").isNotNull()
