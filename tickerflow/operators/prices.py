@@ -79,25 +79,28 @@ def price_date_range(prices: DataFrame, start: dt.date | None, end: dt.date) ->
     return prices.where(F.col("date").between(F.lit(start), F.lit(end)))
 
 
-def upsert_price_history(quotes: DataFrame, ticker_map: DataFrame) -> DataFrame:
-    """Final bar per (symbol, date), with the number of downloads that supplied it and whether
-    the final bar differs from the earliest download's bar (NULL equal to NULL)."""
-    bars = mapped_bars(quotes, ticker_map)
+def price_state(bars: DataFrame) -> DataFrame:
+    """Per (symbol, date): the newest and the earliest download's bar, and the downloads that supplied it."""
     newest = _newest_first_key()
     oldest = [micros("downloaded_at").alias("k_at"), F.col("download_id").alias("k_id"), F.col("ticker").alias("k_ticker")]
-    agg = bars.groupBy("symbol", "date").agg(
+    return bars.groupBy("symbol", "date").agg(
         F.min(F.struct(*newest, *_price_struct())).alias("last"),
         F.min(F.struct(*oldest, *_price_struct())).alias("first"),
-        F.count_distinct("download_id").alias("downloads"),
+        F.collect_set("download_id").alias("ids"),
     )
+
+
+def history_rows(state: DataFrame) -> DataFrame:
+    """Final bar per (symbol, date), with the number of downloads that supplied it and whether
+    the final bar differs from the earliest download's bar (NULL equal to NULL)."""
     same = F.lit(True)
     for c in PRICE_FIELDS:
         same = same & F.col(f"last.{c}").eqNullSafe(F.col(f"first.{c}"))
-    return agg.select(
+    return state.select(
         "date",
         "symbol",
         *[F.col(f"last.{c}").alias(c) for c in PRICE_COLUMNS],
-        "downloads",
+        F.size("ids").cast("long").alias("downloads"),
         (~same).alias("revised"),
     )
 

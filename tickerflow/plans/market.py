@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.functions.text import WHITESPACE_CLASS
-from tickerflow.operators import features, prices
+from tickerflow.operators import features, price_history, prices
 from tickerflow.plans.context import Chain
 from tickerflow.sources import quotes as quote_source
 from tickerflow.sources import storage
@@ -193,9 +193,11 @@ def price_date_range(spark: SparkSession, tables_dir: str, start: dt.date | None
 
 
 def upsert_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final bars after applying every download in order, with download counts and revision flags."""
+    """Merge every download into the stored price history: final bars, download counts and revision flags."""
     c = Chain(spark, tables_dir)
-    return prices.upsert_price_history(c.table("quote_downloads"), c.table("ticker_map"))
+    path = c.out_dir("price_history")
+    price_history.merge_downloads(c.table("quote_downloads"), c.table("ticker_map"), path, storage.next_batch(spark, path))
+    return price_history.read_history(spark, path)
 
 
 def null_bar_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

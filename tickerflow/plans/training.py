@@ -239,6 +239,35 @@ def walk_forward_evaluation(spark: SparkSession, tables_dir: str, settings: Fore
     return spark.createDataFrame(rows, "fold INT, train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE")
 
 
+#: The groups of features that the ablation leaves out in turn, by the names that belong to them.
+FEATURE_GROUPS = {
+    "none": lambda name: False,
+    "text": lambda name: name == dataset.TEXT_FEATURE,
+    "tension": lambda name: name.endswith("_tension"),
+    "market": lambda name: name.startswith(dataset.MARKET_PREFIXES),
+}
+
+
+def feature_group_ablation(spark: SparkSession, tables_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Hold-out accuracy of the forest with each group of features left out, beside always naming the commoner label."""
+    c = Chain(spark, tables_dir)
+    train, test = c.positioned.where(F.col("position") < c.cut), c.positioned.where(F.col("position") >= c.cut)
+    rising = train.agg(F.avg("label")).first()[0]
+    common = F.lit(1.0 if rising >= 0.5 else 0.0)
+    parts, symbols = spark.sparkContext.defaultParallelism, c.symbols
+
+    def evaluate(group: str) -> tuple:
+        names = [name for name in c.feature_names if not FEATURE_GROUPS[group](name)]
+        model = fit_forest(train, names, settings, partitions=parts, symbols=symbols)
+        result = score(model, test).agg(
+            F.count("*"), F.avg((F.col("prediction") == F.col("label")).cast("double")), F.avg((F.col("label") == common).cast("double"))).first()
+        return group, len(names), *result
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rows = list(pool.map(evaluate, FEATURE_GROUPS))
+    return spark.createDataFrame(rows, "left_out STRING, features INT, test_rows BIGINT, accuracy DOUBLE, baseline_accuracy DOUBLE")
+
+
 # Search space of the settings search: trees x maximum depth (None = unlimited) x minimum rows
 # per leaf x class weighting.
 SEARCH_TREES = (100, 300, 500)

@@ -11,9 +11,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.sources.tables import exists
+
 BATCH_COL = "batch"
 
 
+def batch_name(number: int) -> str:
+    """Partition value of a numbered batch; zero-padded text so it sorts and is never read as a number."""
+    return f"b{number:012d}"
+
+
+def next_batch(spark: SparkSession, path: str) -> str:
+    """The name of the first batch that the table at ``path`` does not hold complete."""
+    number = 0
+    while exists(spark, f"{path}/{BATCH_COL}={batch_name(number)}/_SUCCESS"):
+        number += 1
+    return batch_name(number)
+
+
 def write_batch(df: DataFrame, path: str, batch: str, fmt: str = "parquet") -> int:
     """Replace partition ``batch`` of the table at ``path`` with ``df``; returns rows written.
 

@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def batch_name(batch_id: int) -> str:
-    """Partition value of a micro-batch; zero-padded text so it sorts and is never read as a number."""
-    return f"b{batch_id:012d}"
-
-
 def run(writer, trigger_once: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a stream; ``trigger_once`` drains what has landed (availableNow) and stops."""
     if trigger_once:

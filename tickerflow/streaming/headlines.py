@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.sources import payloads as P
 from tickerflow.sources import storage
-from tickerflow.streaming.common import batch_name, run
+from tickerflow.streaming.common import run
 
 # Order that decides which copy of a headline is emitted first when reading in landing order.
 STREAM_ORDER = ("landed_at", "provider_rank", "payload_id", "position")
@@ -45,7 +45,7 @@ def start(spark: SparkSession, responses: DataFrame, out_path: str, rejects_path
     """Start the ingestion stream over a streaming DataFrame of landed responses."""
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch_df, batch_name(batch_id), out_path, rejects_path)
+        ingest_batch(spark, batch_df, storage.batch_name(batch_id), out_path, rejects_path)
 
     writer = responses.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return run(writer, trigger_once)

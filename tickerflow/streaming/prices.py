@@ -1,39 +1,19 @@
 """Keeping the daily price table current from quote downloads read as a stream.
 
-Each micro-batch maps and normalises its bars as the batch ingestion does and stores, per
-(symbol, date), its best bar together with the ordering key (downloaded_at, download_id, ticker).
-The price table resolves, per key, the bar with the newest key across all stored batches, so a
-late-arriving older download can never replace a newer bar and replays change nothing.
+Each micro-batch maps and normalises its bars as the batch ingestion does and merges them into the
+stored history. A bar is replaced only by one of a newer download, so a late-arriving older download
+never does, and replays change nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerflow.functions.dates import micros
-from tickerflow.operators.prices import mapped_bars
-from tickerflow.sources import storage
+from tickerflow.operators.price_history import merge_downloads, read_history
 from tickerflow.sources.quotes import PRICE_COLUMNS
-from tickerflow.streaming.common import batch_name, run
-
-
-def _best(bars: DataFrame) -> DataFrame:
-    key = F.struct((-F.col("k_at")).alias("a"), (-F.col("k_id")).alias("i"), F.col("k_ticker").alias("t"))
-    best = F.min(F.struct(key.alias("k"), *[F.col(c) for c in PRICE_COLUMNS])).alias("b")
-    return bars.groupBy("symbol", "date").agg(best).select(
-        "symbol", "date", (-F.col("b.k.a")).alias("k_at"), (-F.col("b.k.i")).alias("k_id"),
-        F.col("b.k.t").alias("k_ticker"), *[F.col(f"b.{c}").alias(c) for c in PRICE_COLUMNS],
-    )
-
-
-def upsert_batch(quotes: DataFrame, ticker_map: DataFrame, batch: str, state_path: str) -> None:
-    bars = mapped_bars(quotes, ticker_map).select(
-        "symbol", "date", micros("downloaded_at").alias("k_at"), F.col("download_id").alias("k_id"),
-        F.col("ticker").alias("k_ticker"), *PRICE_COLUMNS,
-    )
-    storage.write_batch(_best(bars), state_path, batch)
+from tickerflow.sources.storage import batch_name
+from tickerflow.streaming.common import run
 
 
 def start(spark: SparkSession, quotes: DataFrame, ticker_map: DataFrame, state_path: str, checkpoint: str,
@@ -41,7 +21,7 @@ def start(spark: SparkSession, quotes: DataFrame, ticker_map: DataFrame, state_p
     """Start the upsert stream over a streaming DataFrame of quote download rows."""
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch_df, ticker_map, batch_name(batch_id), state_path)
+        merge_downloads(batch_df, ticker_map, state_path, batch_name(batch_id))
 
     writer = quotes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return run(writer, trigger_once)
@@ -49,5 +29,4 @@ def start(spark: SparkSession, quotes: DataFrame, ticker_map: DataFrame, state_p
 
 def read_prices(spark: SparkSession, state_path: str) -> DataFrame:
     """The current price table: per (symbol, date) the bar of the newest download."""
-    stored = storage.read_batches(spark, state_path)
-    return _best(stored).select("date", "symbol", *PRICE_COLUMNS)
+    return read_history(spark, state_path).select("date", "symbol", *PRICE_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerflow.functions.dates import MICROS_PER_DAY, day_start_micros, micros
 from tickerflow.operators.sentiment import lexicon_sentiment
 from tickerflow.sources import storage
-from tickerflow.streaming.common import batch_name, run
+from tickerflow.streaming.common import run
 
 ALLOWED_LATENESS_DAYS = 3
 
@@ -36,7 +36,7 @@ def sentiment_batch(headlines: DataFrame, lexicon: DataFrame, batch: str, state_
 def start(spark: SparkSession, headlines: DataFrame, lexicon: DataFrame, state_path: str, checkpoint: str,
           trigger_once: bool = True, days: int = ALLOWED_LATENESS_DAYS) -> StreamingQuery:
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        sentiment_batch(batch_df, lexicon, batch_name(batch_id), state_path, days)
+        sentiment_batch(batch_df, lexicon, storage.batch_name(batch_id), state_path, days)
 
     writer = headlines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return run(writer, trigger_once)

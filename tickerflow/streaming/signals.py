@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerflow.functions.labels import BUY_THRESHOLD, SELL_THRESHOLD, signal_from_probability
 from tickerflow.functions.text import nan_to_null
 from tickerflow.sources import storage
-from tickerflow.streaming.common import batch_name, run
+from tickerflow.streaming.common import run
 
 #: Rows that are equal in these are the same entry, logged twice.
 ENTRY_KEY = ["run_id", "symbol"]
@@ -22,7 +22,7 @@ ENTRY_KEY = ["run_id", "symbol"]
 def start(spark: SparkSession, log: DataFrame, out_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     def each(batch_df: DataFrame, batch_id: int) -> None:
         entries = batch_df.select(*ENTRY_KEY, "scored_on", "p_up").dropDuplicates(ENTRY_KEY)
-        storage.write_batch(entries, out_path, batch_name(batch_id))
+        storage.write_batch(entries, out_path, storage.batch_name(batch_id))
 
     return run(log.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger_once)
 
