@@ -28,9 +28,9 @@ from tickerflow.llm.tables import read, stored
 
 #: Centres are fitted to about this many vectors at most.
 SAMPLE_SIZE = 20_000
-CELL_SIZE = 4_000
+CELL_SIZE = 500
 MAX_CELLS = 1_000
-BLOCK_SIZE = 8_192
+BLOCK_SIZE = 16_384
 
 
 def fit_centres(vectors: DataFrame, n: int, seed: int = 5) -> np.ndarray:
@@ -69,34 +69,38 @@ def _assign(centres: np.ndarray, cosine: float):
     return run
 
 
-def linked_in_block(rows: np.ndarray, copies: np.ndarray, part: np.ndarray, cells: list[np.ndarray], cell: int, cosine: float):
+def linked_in_block(
+    rows: np.ndarray, copies: np.ndarray, part: np.ndarray, cells: np.ndarray, at: np.ndarray, cell: int, cosine: float
+) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """How many vectors each one is linked to by pairs that count here, and links that join its groups.
 
-    A pair counts in one place only: in its common home, or else in the lower-numbered of the homes
-    where the two meet; pairs within a part are left to the task that holds this part alone.
+    Vector i belongs to the first of ``cells[at[i]:at[i + 1]]`` and visits the others. Those that belong
+    to this cell are compared with all that are here. A pair counts in one place only: in its common
+    home, or else in the lower-numbered of the homes where the two meet; pairs within a part are left
+    to the task that holds this part alone.
     """
-    home = np.array([c[0] for c in cells])
+    home = cells[at[:-1]]
     homes, code = np.unique(home, return_inverse=True)
+    column = np.minimum(np.searchsorted(homes, cells), len(homes) - 1)
+    known = homes[column] == cells
     visits = np.zeros((len(rows), len(homes)), bool)
-    for i, own in enumerate(cells):
-        visits[i, np.flatnonzero(np.isin(homes, own[1:]))] = True
-    lives, lower = home == cell, home < cell
+    visits[np.repeat(np.arange(len(rows)), np.diff(at))[known], column[known]] = True
+    residents, lower = np.flatnonzero(home == cell), home < cell
     two_parts = len(np.unique(part)) > 1
     links, label = np.zeros(len(rows), np.int64), np.arange(len(rows))
     joins: list[tuple[int, int]] = []
-    for start in range(0, len(rows), 256):
-        at = np.arange(start, min(start + 256, len(rows)))
-        near = rows[at] @ rows.T >= cosine
-        near[at - start, at] = False
-        near &= lives[at][:, None] | lives
+    for start in range(0, len(residents), 256):
+        some = residents[start : start + 256]
+        near = rows[some] @ rows.T >= cosine
+        near[np.arange(len(some)), some] = False
         if two_parts:
-            near &= part[at][:, None] != part
+            near &= part[some][:, None] != part
         for i in np.flatnonzero(near.any(1)):
-            found = np.flatnonzero(near[i])
-            me = start + i
-            # Also met in the visitor's own, lower-numbered home: counted there.
-            twice = (visits[found, code[me]] & lower[me]) if not lives[me] else (visits[me, code[found]] & lower[found] & ~lives[found])
-            links[me] = copies[found[~twice]].sum()
+            found, me = np.flatnonzero(near[i]), some[i]
+            # Pairs also met in the visitor's own, lower-numbered home are counted there.
+            counted = found[~(visits[me, code[found]] & lower[found])]
+            links[me] = copies[counted].sum()
+            links[counted[home[counted] != cell]] += copies[me]
             groups = np.unique(label[np.append(found, me)])
             if len(groups) > 1:
                 joins += [(groups[0], g) for g in groups[1:]]
@@ -108,9 +112,10 @@ def _compare(cosine: float):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids = table.column("rep").to_numpy()
+        cells = table.column("cells").chunk(0)
         links, joins = linked_in_block(
             unit_rows(table.column("embedding").chunk(0)), table.column("n").to_numpy(), table.column("part").to_numpy(),
-            [np.array(c) for c in table.column("cells").to_pylist()], key[0].as_py(), cosine,
+            cells.flatten().to_numpy(), np.concatenate(([0], np.cumsum(cells.value_lengths().to_numpy()))), key[0].as_py(), cosine,
         )
         some = np.flatnonzero(links)
         a, b = np.array(joins, np.int64).reshape(-1, 2).T
