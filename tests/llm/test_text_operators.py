@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -47,6 +48,25 @@ def test_model_predicts_held_out_texts_better_than_single_words(spark):
     assert sums[0] > sums[1]
 
 
+def test_model_tells_rare_words_of_a_large_table_from_unknown_ones(spark):
+    common = spark.range(9000).select(F.repeat(F.lit("a b "), 1000).alias("text"))
+    rare = spark.createDataFrame([("rare",)] * 4, "text string")
+    docs = spark.createDataFrame([(1, "rare"), (2, "unknown")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, common.union(rare)).collect()}
+    assert scores[1] > scores[2] + 0.2
+
+
+def test_filter_of_many_blocks_holds_every_count(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BITS", 2**12)
+    grams = language_model.mix(np.arange(1, 3001, dtype=np.uint64))
+    top = np.arange(3000) % 4
+    rows = list(zip(grams.view(np.int64).tolist(), top.tolist(), strict=True))
+    held = language_model.build_filter(spark.createDataFrame(rows, "gram long, top int"))
+    assert len(held.blocks) == held.size > 10
+    got = held.counts(np.concatenate((grams, language_model.mix(grams))))
+    assert (got[:3000] >= 2 ** (top / 2) - 1e-9).all() and (got[:3000] > 2 ** (top / 2) + 1e-9).mean() < 0.05 and (got[3000:] > 0).mean() < 0.05
+
+
 def test_trie_finds_the_best_segmentation():
     scores = {b"a": -3.0, b"b": -3.0, b"ab": -4.0, b"aba": -4.5, b"ba": -5.0, b"c": -1.0}
     words = [bytes(w) for n in range(1, 6) for w in itertools.product(b"abc", repeat=n)]

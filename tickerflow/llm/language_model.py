@@ -1,16 +1,15 @@
 """Scoring texts with a bigram model whose counts live in a log-frequency Bloom filter.
 
-Counts are quantised in steps by a factor of 2 ** 0.5 from the least count kept. The filter holds an
-n-gram once for each step that its count has reached, so asking for one step after another until the
-first miss returns the count's size. One filter of a few bits per entry goes to every worker.
+Counts are quantised in steps by a factor of 2 ** 0.5. The filter holds an n-gram once for each step that
+its count has reached, so asking for one step after another until the first miss returns the count's size.
 
-An n-gram is kept if it makes up at least 1 / 2**22 of the training tokens, at any corpus size. At most
-2**22 words and as many word pairs can reach that share, and half as many each second further step, which
-bounds the filter at 29 million entries. Words below it share what their tokens leave of the probability.
+Every n-gram is kept, however rare, so the filter grows with the corpus. It is split by hash into blocks of
+bounded size. Each is built in a task of its own and sent to every worker, which looks up a million tokens
+at a time in one block after another and holds a single block in memory.
 
 A second, plain score beside the model's is the unigram probability with one added to every count.
-It needs the exact counts of all words: those of common words, bounded in number in the same way, go to
-every worker, and the others are joined by word.
+It needs the exact counts of all words: those of common words, a million at most, go to every worker, and the
+others are joined by word.
 
 Tokens are words with A-Z lower-cased, and one end after each text. Null texts are empty and consist of
 their end. Rows without a doc_id are scored but never learned from, repeated rows count each. Other
@@ -24,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +31,18 @@ from tickerflow.llm.tables import read, stored
 from tickerflow.llm.textarrays import U64, as_long, blocks, mix, per_text, word_hashes
 
 END = U64(0x5DEECE66D)
-#: N-grams below this share of all training tokens are left out of the filter.
-FILTER_SHARE = 2**-22
 #: Words of at least this share have their exact counts sent to every worker: a million at most.
 COMMON_SHARE = 2**-20
 BITS_PER_ENTRY = 12
 PROBES = 6
+#: Size of a block of the filter; a filter of one block may be smaller.
+BLOCK_BITS = 2**25
 STEP = 2**0.5
 #: Weight of the pair's own frequency in a token's probability; the rest is the single word's.
 PAIR_WEIGHT = 0.1
 COUNT_TOKENS = 2_000_000
+#: Tokens that a worker looks up at a time; each time it reads the whole filter.
+LOOK_UP_TOKENS = 1_000_000
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,119 +91,144 @@ def look_up(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.n
     return at[back], (sorted_keys[at] == own)[back]
 
 
-def steps(n: np.ndarray, least: float) -> np.ndarray:
-    return np.floor(np.log(n / least) / math.log(STEP) + 1e-9).astype(int)
+def places(grams: np.ndarray, step: int, probe: int, size: int) -> np.ndarray:
+    """The bits that stand for n-grams and a step in a block of this many bits, a power of two."""
+    base = mix(grams + U64(step))
+    return ((base + U64(probe) * ((base >> U64(32)) | U64(1))) & U64(size - 1)).astype(np.int64)
 
 
-class CountFilter:
-    """A Bloom filter of (n-gram, step) entries."""
+def _block(size: int):
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        bits = np.zeros(size, bool)
+        for batch in table.to_batches(max_chunksize=100_000):
+            grams, top = batch.column("gram").to_numpy().view(U64), batch.column("top").to_numpy()
+            for step in range(top.max() + 1):
+                grams, top = grams[top >= step], top[top >= step]
+                for probe in range(PROBES):
+                    bits[places(grams, step, probe, size)] = True
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    def __init__(self, words: np.ndarray, least: float):
-        self.words, self.least = words, least
+    return run
 
-    @staticmethod
-    def places(grams: np.ndarray, step: int, probe: int, size: int) -> np.ndarray:
-        base = mix(grams + U64(step))
-        return (base + U64(probe) * ((base >> U64(32)) | U64(1))) & U64(64 * size - 1)
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The count that each n-gram has reached for sure; 0 for those not held."""
-        out, alive, step = np.zeros(len(grams)), np.arange(len(grams)), 0
-        while len(alive):
-            for probe in range(PROBES):
-                place = self.places(grams[alive], step, probe, len(self.words))
-                alive = alive[(self.words[(place >> U64(6)).astype(np.int64)] >> (place & U64(63))) & U64(1) == 1]
-            out[alive] = self.least * STEP**step
-            step += 1
-        return out
+def steps_reached(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The number of steps that a block holds of each n-gram."""
+    out, alive, step = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
+    while len(alive):
+        for probe in range(PROBES):
+            place = places(grams[alive], step, probe, 8 * len(bits))
+            alive = alive[(bits[place >> 3] >> (place & 7)) & 1 == 1]
+        step += 1
+        out[alive] = step
+    return out
 
 
-def _bits(least: float, size: int):
-    def run(batches):
-        for batch in batches:
-            grams, n = batch.column("gram").to_numpy().view(U64), batch.column("n").to_numpy()
-            top = steps(n, least)
-            places = [CountFilter.places(grams[top >= d], d, p, size) for d in range(top.max(initial=-1) + 1) for p in range(PROBES)]
-            places = np.unique(np.concatenate([np.zeros(0, U64), *places]))
-            word, first = np.unique(places >> U64(6), return_index=True)
-            bits = np.bitwise_or.reduceat(U64(1) << (places & U64(63)), first) if len(first) else places
-            yield pa.RecordBatch.from_arrays([pa.array(as_long(word)), pa.array(as_long(bits))], ["word", "bits"])
+def _loaded(block: Broadcast) -> np.ndarray:
+    """A block's bits, read anew each time: ``Broadcast.value`` would keep all blocks in the worker's memory."""
+    return np.frombuffer(block.load_from_path(block._path) if hasattr(block, "_path") else block.value, np.uint8)
 
-    return run
+
+@dataclass
+class CountFilter:
+    """A Bloom filter of (n-gram, step) entries, in blocks that each hold a range of hashes."""
+
+    blocks: dict[int, Broadcast]
+    size: int
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """The count that each n-gram has reached for sure; 0 for those not held."""
+        own, back = np.unique(grams, return_inverse=True)
+        at = np.searchsorted((own >> U64(32)) * U64(self.size) >> U64(32), np.arange(self.size + 1, dtype=U64))
+        reached = np.zeros(len(own), np.int64)
+        for i, block in self.blocks.items():
+            if at[i] < at[i + 1]:
+                reached[at[i] : at[i + 1]] = steps_reached(_loaded(block), own[at[i] : at[i + 1]])
+        return np.where(reached > 0, STEP ** (reached - 1.0), 0.0)[back]
+
+
+def build_filter(ngrams: DataFrame) -> CountFilter:
+    """The filter of a stored table of n-grams and the last step that each has reached (gram, top)."""
+    bits = BITS_PER_ENTRY * (ngrams.agg(F.sum(F.col("top") + 1)).first()[0] or 1)
+    size = math.ceil(bits / BLOCK_BITS)
+    block = F.shiftrightunsigned(F.shiftrightunsigned("gram", 32) * F.lit(size), 32).cast("int")
+    built = stored(ngrams.groupBy(block.alias("block")).applyInArrow(
+        _block(1 << math.ceil(math.log2(bits / size))), "block int, bits binary"))
+    context = ngrams.sparkSession.sparkContext
+    return CountFilter({row.block: context.broadcast(bytes(row.bits)) for row in built.toLocalIterator()}, size)
 
 
 @dataclass
 class Model:
-    """What every worker needs to score a text."""
+    """What every worker needs to score a text, besides the filter."""
 
-    filter: CountFilter
     common: np.ndarray
     common_counts: np.ndarray
     tokens: int
     types: int
-    #: Probability of a word for each count that the filter tells, and of each word that it lacks.
+    #: Probability of a word for each count that the filter tells, and of a word that it lacks.
     unit: float
-    rare_probability: float
+    unseen: float
 
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of a table (text), and all words' exact counts (gram, n)."""
-    spark = texts.sparkSession
+def train(texts: DataFrame) -> tuple[Model, CountFilter, DataFrame]:
+    """The model of a table (text), its filter, and all words' exact counts (gram, n)."""
     counts = stored(texts.mapInArrow(_count(), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).first()
     n_tokens, types = total.tokens or 0, total.types
     common = counts.where(F.col("n") >= n_tokens * COMMON_SHARE).toArrow()
     order = np.argsort(common.column("gram").to_numpy().view(U64))
     common_words, common_counts = common.column("gram").to_numpy().view(U64)[order], common.column("n").to_numpy()[order]
-    shared = spark.sparkContext.broadcast((common_words,))
-    least = max(1.0, n_tokens * FILTER_SHARE)
+    shared = texts.sparkSession.sparkContext.broadcast((common_words,))
     pairs = texts.mapInArrow(_count(shared), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    kept = stored(counts.union(pairs).where(F.col("n") >= least))
-    reached = F.floor(F.log(F.col("n") / least) / math.log(STEP) + 1e-9)
-    entries = kept.agg(F.sum(reached + 1)).first()[0] or 0
-    size = 1 << max(0, math.ceil(math.log2(max(1, entries * BITS_PER_ENTRY / 64))))
-    bits = kept.mapInArrow(_bits(least, size), "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(size, U64)
-    words[bits.column("word").to_numpy()] = bits.column("bits").to_numpy().view(U64)
-    rare = F.col("n") < least
-    mass = counts.agg(
-        F.coalesce(F.sum(F.when(rare, F.col("n") + 1)), F.lit(0)).alias("rare"), F.count_if(rare).alias("types"),
-        F.coalesce(F.sum(F.when(~rare, F.col("n") + 1)), F.lit(0)).alias("kept"),
-        F.coalesce(F.sum(F.when(~rare, least * F.pow(F.lit(STEP), reached))), F.lit(1.0)).alias("told"),
-    ).first()
+    top = F.floor(F.log("n") / math.log(STEP) + 1e-9).cast("int")
+    ngrams = stored(counts.union(pairs).select("gram", top.alias("top")))
+    told = counts.agg(F.sum(F.pow(F.lit(STEP), top))).first()[0] or 1.0
     everything = n_tokens + types + 1
-    return Model(CountFilter(words, least), common_words, common_counts, n_tokens, types,
-                 mass.kept / mass.told / everything, (mass.rare + 1) / (mass.types + 1) / everything), counts
-
-
-def token_probabilities(model: Model, grams: np.ndarray) -> np.ndarray:
-    """Each token's probability after the one before it, the first one's after an end."""
-    own, back = np.unique(grams, return_inverse=True)
-    counts = model.filter.counts(own)[back]
-    single = np.where(counts > 0, counts * model.unit, model.rare_probability)
-    before = np.concatenate(([END], grams[:-1]))
-    history = np.concatenate((model.filter.counts(np.array([END])), counts[:-1]))
-    both = np.minimum(model.filter.counts(pair(before, grams)), history)
+    model = Model(common_words, common_counts, n_tokens, types, (n_tokens + types) / told / everything, 1 / everything)
+    return model, build_filter(ngrams), counts
+
+
+def token_probabilities(model: Model, ngrams: CountFilter, grams: np.ndarray) -> np.ndarray:
+    """Each token's probability after the one before it, the first one's after an end; the last one is an end."""
+    before = np.roll(grams, 1)
+    counts, both = np.split(ngrams.counts(np.concatenate((grams, pair(before, grams)))), 2)
+    single = np.where(counts > 0, counts * model.unit, model.unseen)
+    history = np.roll(counts, 1)
     # The history may have occurred up to a step more often than the filter tells.
-    after = both / np.maximum(history * STEP, 1e-9)
+    after = np.minimum(both, history) / np.maximum(history * STEP, 1e-9)
     return (1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * after
 
 
-def _score(shared):
+def _chunks(batches):
+    """The doc_ids, tokens and offsets of texts that hold about ``LOOK_UP_TOKENS`` together."""
+    ids, parts, ends, size = [], [], [np.zeros(1, np.int64)], 0
+    for batch in blocks(batches):
+        grams, at = tokens(batch.column("text"))
+        ids.append(batch.column("doc_id"))
+        parts.append(grams)
+        ends.append(size + at[1:])
+        size += len(grams)
+        if size >= LOOK_UP_TOKENS:
+            yield pa.concat_arrays(ids), np.concatenate(parts), np.concatenate(ends)
+            ids, parts, ends, size = [], [], [np.zeros(1, np.int64)], 0
+    if parts:
+        yield pa.concat_arrays(ids), np.concatenate(parts), np.concatenate(ends)
+
+
+def _score(shared, ngrams: CountFilter):
     def run(batches):
         model, row = shared.value, TaskContext.get().partitionId() << 40
-        for batch in blocks(batches):
-            grams, at = tokens(batch.column("text"))
+        for ids, grams, at in _chunks(batches):
             place, known = look_up(model.common, grams)
             counts = np.where(known, model.common_counts[place] if len(model.common) else 0, 0)
             rare_at = np.concatenate(([0], np.cumsum(~known)))[at]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + batch.num_rows)), batch.column("doc_id"), pa.array(np.diff(at)),
+                [pa.array(np.arange(row, row + len(ids))), ids, pa.array(np.diff(at)),
                  pa.array(per_text(np.add, known.astype(np.int64), at)), pa.array(per_text(np.add, np.log10(counts + 1.0), at)),
-                 pa.array(per_text(np.add, np.log10(token_probabilities(model, grams)), at)),
+                 pa.array(per_text(np.add, np.log10(token_probabilities(model, ngrams, grams)), at)),
                  pa.ListArray.from_arrays(pa.array(rare_at.astype(np.int32)), pa.array(as_long(grams[~known])))],
                 ["row", "doc_id", "n_tokens", "n_common", "common_score", "score", "others"])
-            row += batch.num_rows
+            row += len(ids)
 
     return run
 
@@ -210,9 +236,9 @@ def _score(shared):
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Scores documents (doc_id, text) with a model of other texts (text): (doc_id, n_tokens, n_known,
     train_tokens, base_score, score), scores being log10 probabilities of whole texts."""
-    model, counts = train(training)
+    model, ngrams, counts = train(training)
     scored = stored(docs.select("doc_id", "text").mapInArrow(
-        _score(docs.sparkSession.sparkContext.broadcast(model)),
+        _score(docs.sparkSession.sparkContext.broadcast(model), ngrams),
         "row long, doc_id long, n_tokens long, n_common long, common_score double, score double, others array<long>"))
     others = (
         scored.select("row", F.explode("others").alias("gram")).join(counts, "gram")
