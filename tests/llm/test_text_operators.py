@@ -56,6 +56,13 @@ def test_model_tells_rare_words_of_a_large_table_from_unknown_ones(spark):
     assert scores[1] > scores[2] + 0.2
 
 
+def test_model_knows_pairs_of_rare_words_of_a_large_table(spark):
+    common = spark.range(1500).select(F.repeat(F.lit("a b "), 1000).alias("text"))
+    docs = spark.createDataFrame([(1, "one rare pair"), (2, "one pair rare")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, common.union(docs.where("doc_id = 1").select("text"))).collect()}
+    assert scores[1] > scores[2] + 1
+
+
 def test_filter_of_many_blocks_holds_every_count(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BITS", 2**12)
     grams = language_model.mix(np.arange(1, 3001, dtype=np.uint64))

@@ -60,18 +60,14 @@ def _counted(parts: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(as_long(gram)), pa.array(n)], ["gram", "n"])
 
 
-def _count(common=None):
-    """Counts of words, or with a table of common words, of pairs of them."""
+def _count(pairs: bool):
+    """Counts of words, or of pairs of neighbouring words."""
 
     def run(batches):
         parts, size = [], 0
         for batch in blocks(batches):
             grams, _ = tokens(batch.column("text"))
-            if common is not None:
-                _, known = look_up(common.value[0], grams)
-                before = np.concatenate(([END], grams[:-1]))
-                grams = pair(before, grams)[known & np.concatenate(([True], known[:-1]))]
-            parts.append(grams)
+            parts.append(pair(np.roll(grams, 1), grams) if pairs else grams)
             size += len(grams)
             if size >= COUNT_TOKENS:
                 yield _counted(parts)
@@ -172,14 +168,13 @@ class Model:
 
 def train(texts: DataFrame) -> tuple[Model, CountFilter, DataFrame]:
     """The model of a table (text), its filter, and all words' exact counts (gram, n)."""
-    counts = stored(texts.mapInArrow(_count(), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
+    counts = stored(texts.mapInArrow(_count(pairs=False), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).first()
     n_tokens, types = total.tokens or 0, total.types
     common = counts.where(F.col("n") >= n_tokens * COMMON_SHARE).toArrow()
     order = np.argsort(common.column("gram").to_numpy().view(U64))
     common_words, common_counts = common.column("gram").to_numpy().view(U64)[order], common.column("n").to_numpy()[order]
-    shared = texts.sparkSession.sparkContext.broadcast((common_words,))
-    pairs = texts.mapInArrow(_count(shared), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    pairs = texts.mapInArrow(_count(pairs=True), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = F.floor(F.log("n") / math.log(STEP) + 1e-9).cast("int")
     ngrams = stored(counts.union(pairs).select("gram", top.alias("top")))
     told = counts.agg(F.sum(F.pow(F.lit(STEP), top))).first()[0] or 1.0
