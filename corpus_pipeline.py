@@ -24,9 +24,13 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which a language is found; null texts and those without letters have none."""
-    found = identify_languages(docs, docs.select("text", "lang"))
-    return without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    """Documents in which a language is found; null texts and those without letters have none.
+
+    If no text is labelled, no language can be told, and all texts with letters stay.
+    """
+    found = identify_languages(docs, docs.select("text", "lang")).where(F.col("lang_pred") == UNKNOWN)
+    letterless = ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return docs.join(found.select(F.col("doc_id").alias("unknown")).distinct(), (F.col("doc_id") == F.col("unknown")) & letterless, "left_anti")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -149,6 +149,13 @@ def test_mix_meets_targets_and_limits(spark):
     assert mix.exceptAll(again).count() == 0
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    rows = [(1, "some words", None, "a"), (2, None, None, "a"), (3, "12 !", None, "a"), (4, "é", None, "a"), (None, None, None, "a")]
+    for docs in (rows, [*rows, (5, "34", "en", "a")]):
+        left = corpus_pipeline.recognised_language(spark, spark.createDataFrame(docs, DOCS), SF)
+        assert {r.doc_id for r in left.collect()} == {1, 4, None}
+
+
 def test_pipeline_keeps_columns_and_takes_empty_tables(spark):
     docs = read(spark, SF, "documents")
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES, 1):
