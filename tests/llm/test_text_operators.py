@@ -125,6 +125,14 @@ def test_reworked_benchmark_items_are_found(spark):
     assert docs[0][1][first.start_byte : first.end_byte].split()[0] == "w1" and 0.5 <= first.score < 1
 
 
+def test_short_benchmark_items_need_more_than_a_common_phrase(spark):
+    docs = [(1, "tell me what is the time now"), (2, "a quiz: who wrote the old song, again"), (3, "what is the best way to cook rice")]
+    items = [(1, "What is the capital of France?"), (2, "Who wrote the old song?")]
+    got = decontamination.benchmark_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in got.collect()] == [(2, 2)]
+
+
 def test_boilerplate_lines_stay_in_one_document(spark):
     rows = [(i, f"own line {i}\nshared\n\nfew", None, f"s{i}") for i in range(12)] + [(20, "few", None, "s1"), (21, None, None, "s2"), (None, "shared", None, None)]
     rows = [(i, t.replace("few", "few" if i and i < 5 else "rare"), lang, s) if t else (i, t, lang, s) for i, t, lang, s in rows]

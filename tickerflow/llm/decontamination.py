@@ -4,7 +4,8 @@ Every item's word trigrams are looked up in the whole corpus. Those that occur b
 are more than ten times as frequent as the item's median, so each item has seeds however common its words
 are. Where a text holds two seeds in line, the item is aligned with the surrounding passage by
 Smith-Waterman over words, which scores copies with words changed, added or left out. The score is relative
-to that of the item with itself.
+to that of the item with itself. Short items share phrases like "what is the" with many texts, so the shorter
+an item is, the larger the part of it that has to match, up to all of it.
 
 Words are runs of letters and digits with A-Z lower-cased. Items of fewer than three words, null ones
 included, cannot be found, and null or empty texts hold nothing. The test items go to the workers in
@@ -30,6 +31,8 @@ COMMONER = 10
 #: Items of fewer words are aligned where a single seed occurs.
 SHORT_ITEM = 10
 MIN_SCORE = 0.5
+#: A passage matches at least this many words of an item, or the whole item if it is shorter.
+MIN_WORDS = 6
 MISMATCH = GAP = 0.5
 #: Words of test items that are sent to the workers at a time.
 BLOCK_WORDS = 1_000_000
@@ -131,7 +134,7 @@ def passages(items: Items, words: np.ndarray, at: np.ndarray, min_score: float)
         own = items.words[items.at[i] : items.at[i + 1]]
         start, end = max(at[t], begin[a] - spare), min(at[t + 1], begin[b] + length[a] + spare)
         score, stop = best_alignment(own, words[start:end])
-        if score >= min_score * len(own):
+        if score >= max(min_score * len(own), min(MIN_WORDS, len(own))):
             _, back = best_alignment(own[::-1], words[start : start + stop][::-1])
             yield int(t), int(i), score / len(own), int(start + stop - back), int(start + stop)
 
