@@ -103,6 +103,11 @@ def test_page_text_without_its_frame():
     assert html_content.main_text(None, own, within) == html_content.main_text("<p", own, within) == ""
 
 
+def test_formulas_and_fallback_texts_belong_to_the_article():
+    page = """<article><p>Here <math><mi>E</mi><mo>=</mo><mi>m</mi></math> holds, see <object data="x.svg">a drawing</object>.</article>"""
+    assert html_content.main_text(page, *html_content.potentials({})) == "Here E=m holds, see a drawing."
+
+
 def test_page_texts_match_the_marked_article(spark):
     def article(html):
         inside = re.search(r"<article>(.*?)(?:</article>|\Z)", html, re.S)[1]

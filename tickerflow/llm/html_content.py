@@ -42,7 +42,7 @@ AGAINST = re.compile(
 FOR = re.compile(r"(?<![a-z])(?:article\w*|body|content|entry|main|post|story|text)(?![a-z])", re.I)
 
 #: Elements whose content is never text of the page.
-RAW = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "object", "select", "math", "canvas", "audio", "video"}
+RAW = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "select", "canvas", "audio", "video"}
 KINDS = {"article": "article", "main": "article"}
 KINDS |= dict.fromkeys(("nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "fieldset", "head"), "frame")
 KINDS |= dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), "heading")
