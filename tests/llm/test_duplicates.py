@@ -73,6 +73,13 @@ def test_near_duplicate_vectors_match_brute_force(spark, monkeypatch, block):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == want
 
 
+def test_vectors_are_compared_within_each_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.1, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [0.0, 1.0, 0.0]), (7, [1.0]), (1, [0.0, 0.0, 1.0])]
+    got = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [
+        (1, 0, 1), (1, 1, 1), (2, 1, 1), (3, 2, 3), (4, 2, 3), (5, 2, 3), (6, 0, 6), (7, 0, 7)]
+
+
 def test_repeated_windows_match_brute_force(spark):
     rng = random.Random(2)
     text = lambda n: "".join(rng.choices("abcdé ", k=n))

@@ -8,8 +8,8 @@ that near therefore misses no pair, however the centres lie; centres may come fr
 Identical vectors are merged first and counted, so a vector that a third of all rows share is compared
 once. Large cells are cut into blocks, and every two blocks are multiplied in a task of their own.
 
-Null and zero vectors, and those with null or non-finite components or with another length than most,
-are linked with nothing. Other columns are ignored. Repeated rows are separate vectors with one vec_id.
+Vectors of different lengths are never linked; those of each length have centres of their own. Null and
+zero vectors, and those with null or non-finite components, are linked with nothing. Other columns are ignored. Repeated rows are separate vectors with one vec_id.
 """
 
 from __future__ import annotations
@@ -33,11 +33,13 @@ MAX_CELLS = 1_000
 BLOCK_SIZE = 16_384
 
 
-def fit_centres(vectors: DataFrame, n: int, seed: int = 5) -> np.ndarray:
-    """Unit centres of spherical k-means over a sample of the vectors."""
+def fit_centres(vectors: DataFrame, n: int, length: int, seed: int = 5) -> np.ndarray:
+    """Unit centres of spherical k-means over a sample of the vectors; few vectors share any one centre."""
     cells = min(MAX_CELLS, math.ceil(n / CELL_SIZE))
+    if cells == 1:
+        return np.eye(1, length)
     sample = vectors.sample(min(1.0, SAMPLE_SIZE / n), seed) if n > SAMPLE_SIZE else vectors
-    model = KMeans(k=max(2, cells), distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed).fit(
+    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed).fit(
         stored(sample.select(array_to_vector("embedding").alias("features"))))
     centres = np.array(model.clusterCenters(), np.float64)
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
@@ -128,6 +130,22 @@ def _compare(cosine: float):
     return run
 
 
+def find_links(distinct: DataFrame, n: int, length: int, cosine: float) -> DataFrame:
+    """Links among n different vectors of one length (rep, n, embedding): rows (a, null, n_links) with the
+    number of vectors that a is linked to, and rows (a, b, 0) that join groups."""
+    centres = fit_centres(distinct, n, length)
+    placed = stored(distinct.select("rep", "n", "embedding").mapInArrow(
+        _assign(centres, cosine), "rep long, n long, embedding array<double>, cells array<int>"))
+    visits = placed.select("rep", F.explode("cells").alias("cell"))
+    parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("parts"))
+    parts = F.create_map(*[F.lit(x) for row in parts.collect() for x in (row.cell, row.parts)])
+    meet = placed.select("*", F.explode("cells").alias("cell")).withColumn("parts", parts[F.col("cell")])
+    meet = meet.withColumn("part", F.pmod(F.xxhash64("rep"), "parts").cast("int"))
+    meet = meet.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "cell", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "rep", "n", "embedding", "cells")
+    return stored(meet.groupBy("cell", "i", "j").applyInArrow(_compare(cosine), "a long, b long, n_links long"))
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """One row (vec_id, n_links, component_id, kept) per vector (vec_id, embedding).
 
@@ -138,35 +156,25 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).select(
         "vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
-    size = rows.where("embedding is not null").groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     keys = [F.xxhash64("embedding").alias("key_a"), F.xxhash64(F.lit(1), "embedding").alias("key_b")]
-    keyed = rows.select("vec_id", F.when(F.size("embedding") == (size.size if size else 0), F.col("embedding")).alias("embedding")).select("*", *keys)
+    keyed = rows.select("*", *keys)
     distinct = stored(
         keyed.where("embedding is not null and vec_id is not null").groupBy("key_a", "key_b")
-        .agg(F.min("vec_id").alias("rep"), F.count("*").alias("n"), F.first("embedding").alias("embedding"))
+        .agg(F.min("vec_id").alias("first"), F.count("*").alias("n"), F.first("embedding").alias("embedding"))
+        # A vec_id may stand for several vectors, so vectors are linked by their hash.
+        .withColumn("rep", F.col("key_a"))
     )
-    n = distinct.count()
-    if n < 2:
-        counts = distinct.select("rep", F.lit(0).cast("long").alias("more"))
-        groups = distinct.select(F.col("rep").alias("node"), F.col("rep").alias("component")).limit(0)
-    else:
-        centres = fit_centres(distinct, n)
-        placed = distinct.select("rep", "n", "embedding").mapInArrow(
-            _assign(centres, cosine), "rep long, n long, embedding array<double>, cells array<int>")
-        placed = stored(placed)
-        visits = placed.select("rep", F.explode("cells").alias("cell"))
-        parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("parts"))
-        parts = F.create_map(*[F.lit(x) for row in parts.collect() for x in (row.cell, row.parts)])
-        meet = placed.select("*", F.explode("cells").alias("cell")).withColumn("parts", parts[F.col("cell")])
-        meet = meet.withColumn("part", F.pmod(F.xxhash64("rep"), "parts").cast("int"))
-        meet = meet.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-            "cell", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "rep", "n", "embedding", "cells")
-        found = stored(meet.groupBy("cell", "i", "j").applyInArrow(_compare(cosine), "a long, b long, n_links long"))
-        counts = found.groupBy(F.col("a").alias("rep")).agg(F.sum("n_links").alias("more"))
-        groups = connected_components(found.where("b is not null").select("a", "b"))
+    lengths = distinct.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("vectors")).where("vectors > 1").collect()
+    found = distinct.select(F.col("rep").alias("a"), F.col("rep").alias("b"), F.lit(0).cast("long").alias("n_links")).limit(0)
+    for row in lengths:
+        found = found.union(find_links(distinct.where(F.size("embedding") == row.length), row.vectors, row.length, cosine))
+    counts = found.groupBy(F.col("a").alias("rep")).agg(F.sum("n_links").alias("more"))
+    groups = connected_components(found.where("b is not null").select("a", "b"))
+    named = distinct.select("rep", "first").join(groups, F.col("rep") == F.col("node")).groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = groups.join(named, "component").select("node", "component_id")
     known = (
-        distinct.select("rep", "n", "key_a", "key_b").join(counts, "rep", "left").join(groups, F.col("rep") == F.col("node"), "left")
-        .select("key_a", "key_b", (F.col("n") - 1 + F.coalesce("more", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component_id"))
+        distinct.select("rep", "first", "n", "key_a", "key_b").join(counts, "rep", "left").join(groups, F.col("rep") == F.col("node"), "left")
+        .select("key_a", "key_b", (F.col("n") - 1 + F.coalesce("more", F.lit(0))).alias("n_links"), F.coalesce("component_id", "first").alias("component_id"))
     )
     usable_key = F.col("embedding").isNotNull()
     keyed = keyed.select("vec_id", *[F.when(usable_key, F.col(k)).alias(k) for k in ("key_a", "key_b")])
