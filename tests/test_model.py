@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tickerflow.operators import model as model_code
 from tickerflow.operators.model import ForestSettings, fit_forest, load_model, model_layout, save_model, score
 from tickerflow.session import work_dir
 
@@ -41,8 +42,8 @@ def test_learns_planted_rule(spark, planted):
 def test_save_load_and_alignment(spark, planted):
     model = fit_forest(planted, ["signal_x", "noise"], SMALL, partitions=4)
     path = os.path.join(work_dir(spark), "test-models", "planted")
-    save_model(model, path)
-    loaded = load_model(path)
+    save_model(spark, model, path)
+    loaded = load_model(spark, path)
     assert model_layout(loaded) == (["signal_x", "noise"], ["S0", "S1", "S2"])
     a = score(model, planted).orderBy("position").select("p_up").collect()
     b = score(loaded, planted).orderBy("position").select("p_up").collect()
@@ -53,8 +54,18 @@ def test_save_load_and_alignment(spark, planted):
 
 
 def test_missing_model_is_an_error(spark):
-    with pytest.raises(Exception):
-        load_model(os.path.join(work_dir(spark), "no-such-model"))
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, os.path.join(work_dir(spark), "no-such-model"))
+
+
+def test_class_weights_are_those_of_all_rows(spark, planted, monkeypatch):
+    rows = planted.withColumn("label", (F.col("position") % 10 == 0).cast("double"))
+    seen = []
+    monkeypatch.setattr(model_code, "prepare_for_fit", lambda data, partitions: seen.append(data) or data)
+    fit_forest(rows, ["signal_x"], ForestSettings(n_trees=2, max_depth=2, max_fit_rows=100))
+    weights = seen[0].groupBy("label").agg(F.min("weight"), F.max("weight"), F.count("*")).collect()
+    assert {(r[0], r[1], r[2]) for r in weights} == {(1.0, 5.0, 5.0), (0.0, 600 / 1080, 600 / 1080)}
+    assert sum(r[3] for r in weights) < 200
 
 
 def test_same_seed_same_forest(spark, planted):

@@ -46,9 +46,11 @@ def test_an_empty_batch_clears_its_partition(spark):
 def test_an_empty_result_leaves_the_stored_table(spark):
     path = tempfile.mkdtemp() + "/table"
     rows = spark.createDataFrame([(1,)], "x int")
-    assert storage.write_table(rows, path, if_not_empty=True) == 1
-    assert storage.write_table(rows.limit(0), path, if_not_empty=True) == 0
-    assert spark.read.parquet(path).count() == 1
+    assert storage.read_current(spark, path) is None
+    assert storage.publish(rows, path, if_not_empty=True).count() == 1
+    assert storage.publish(rows.limit(0), path, if_not_empty=True) is None
+    assert storage.read_current(spark, path).count() == 1
+    assert storage.publish(rows.limit(0), path).count() == 0 and storage.read_current(spark, path).count() == 0
 
 
 def test_signal_rows_count_however_late(spark):
@@ -84,5 +86,5 @@ def test_unseen_symbols_have_no_indicator(spark):
 
 def test_scoring_without_a_model_fails(spark):
     rows = spark.createDataFrame([("A", DAY, 1.0)], "symbol string, date date, x double").where(F.col("x") > 0)
-    with pytest.raises(Exception, match="(?i)does not exist"):
+    with pytest.raises(Exception, match="no model was saved"):
         scoring.latest_signals(tempfile.mkdtemp() + "/none", rows, ["x"])

@@ -48,32 +48,29 @@ def symbol_positions(df: DataFrame) -> DataFrame:
     )
 
 
-def label_rows(filled: DataFrame) -> DataFrame:
-    """label = 1.0 for BUY, 0.0 for SELL; rows without a label are dropped."""
+def add_label(filled: DataFrame) -> DataFrame:
+    """label = 1.0 for BUY, 0.0 for SELL, else NULL."""
     t = F.col("target_label")
-    return filled.withColumn("label", F.when(t == "BUY", 1.0).when(t == "SELL", 0.0)).where(F.col("label").isNotNull())
+    return filled.withColumn("label", F.when(t == "BUY", 1.0).when(t == "SELL", 0.0))
 
 
-def training_row_audit(filled: DataFrame) -> DataFrame:
-    t = F.col("target_label")
-    return filled.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("joined"),
-        F.count_if(t.isin("BUY", "SELL")).alias("kept"),
-        F.count_if(t.isNull() | ~t.isin("BUY", "SELL")).alias("dropped"),
-    )
+def training_row_audit(rows: DataFrame) -> DataFrame:
+    """Per symbol: all rows, those kept for their label, and those dropped for lacking one."""
+    return rows.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("joined"), F.count("label").alias("kept"), F.count_if(F.col("label").isNull()).alias("dropped"))
 
 
 def with_positions(df: DataFrame, order=("date", "symbol")) -> DataFrame:
     """Adds ``position``: the 0-based rank of each row in (date, symbol) order.
 
-    Rows with equal keys are numbered in an arbitrary order among themselves.
+    Rows with equal keys follow each other by their other values, so every run numbers them alike.
     """
     date_col, sym_col = order
     per_date = df.groupBy(date_col).agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_date.select(
         date_col, (F.sum("_n").over(Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
     ).select(date_col, F.coalesce("_off", F.lit(0)).cast("long").alias("_off"))
-    inner = F.row_number().over(Window.partitionBy(date_col).orderBy(sym_col)) - 1
+    inner = F.row_number().over(Window.partitionBy(date_col).orderBy(sym_col, *[c for c in df.columns if c not in order])) - 1
     return (
         df.join(F.broadcast(offsets), date_col, "inner")
         .withColumn("position", (F.col("_off") + inner).cast("long"))

@@ -13,10 +13,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators.dataset import class_weights
+from tickerflow.sources import storage
 
 INDEX_COL = "_symbol_idx"
 ONE_HOT_COL = "_symbol_vec"
@@ -88,10 +89,11 @@ def fit_forest(train: DataFrame, features, settings: ForestSettings = ForestSett
     """
     indexer = build_pipeline(features, settings).getStages()[0]
     indexer_model = indexer.fit((symbols if symbols is not None else train).select("symbol"))
+    # Weights are those of all training rows, whichever of them grow the trees.
+    data = add_balanced_weights(train) if settings.class_weight else train
     rows = train.count()
     if rows > settings.max_fit_rows:
-        train = train.where(F.pmod(F.xxhash64("position", F.lit(settings.seed)), F.lit(rows)) < settings.max_fit_rows)
-    data = add_balanced_weights(train) if settings.class_weight else train
+        data = data.where(F.pmod(F.xxhash64("position", F.lit(settings.seed)), F.lit(rows)) < settings.max_fit_rows)
     data = prepare_for_fit(indexer_model.transform(data), partitions).persist()
     try:
         rest = Pipeline(stages=build_pipeline(features, settings).getStages()[1:]).fit(data)
@@ -120,10 +122,20 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model as the current one at ``path``; one that was being loaded stays whole."""
+    version = storage.new_version(path)
+    model.save(version)
+    storage.switch_to(spark, path, version)
+
+
+def has_model(spark: SparkSession, path: str) -> bool:
+    return storage.current_version(spark, path) is not None
 
 
-def load_model(path: str) -> PipelineModel:
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load a saved model; a missing model is an error."""
-    return PipelineModel.load(path)
+    version = storage.current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no model was saved at {path}")
+    return PipelineModel.load(version)

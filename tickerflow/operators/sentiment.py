@@ -1,7 +1,7 @@
 """Headline sentiment as Spark jobs.
 
 Lexicon scoring: each title is tokenised with built-in array functions and its tokens are looked up
-in the lexicon, a bounded dimension table that travels with the query as one map. A score depends on
+in the lexicon, a bounded dimension table that travels with the query, divided by hash. A score depends on
 its own row alone, so headlines are never shuffled.
 
 Model scoring runs a three-class transformer (ONNX weights plus a tokenizer) through an
@@ -27,6 +27,7 @@ COMPOUND_ALPHA = 15.0
 # Compound score cut-offs of the positive / negative classes.
 POSITIVE_CUTOFF = 0.05
 NEGATIVE_CUTOFF = -0.05
+LEXICON_BUCKETS = 1024
 CLASS_NAMES = ("negative", "neutral", "positive")
 
 
@@ -34,10 +35,18 @@ def compound(s: Column) -> Column:
     return s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA))
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as one value, a map from token to (kind, valence) that Spark computes once per query."""
+def _bucket(token: Column | str) -> Column:
+    return F.pmod(F.hash(token), F.lit(LEXICON_BUCKETS))
+
+
+def lexicon_buckets(lexicon: DataFrame) -> Column:
+    """The lexicon as one value that Spark computes once per query: an array with a small map from token to
+    (kind, valence) for each hash, since looking a key up in a map reads all of its entries."""
     entries = lexicon.where(F.col("token").isNotNull()).groupBy("token").agg(F.max(F.struct("kind", "valence")).alias("entry"))
-    return entries.agg(F.map_from_entries(F.collect_list(F.struct("token", "entry")))).scalar()
+    buckets = entries.groupBy(_bucket("token").alias("bucket")).agg(F.map_from_entries(F.collect_list(F.struct("token", "entry"))).alias("words"))
+    whole = buckets.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "words"))).alias("whole"))
+    numbers = F.sequence(F.lit(0), F.lit(LEXICON_BUCKETS - 1))
+    return whole.select(F.transform(numbers, lambda i: F.try_element_at("whole", i))).scalar()
 
 
 def _contribution(found: Column, i: Column) -> Column:
@@ -54,8 +63,8 @@ def _contribution(found: Column, i: Column) -> Column:
 
 def lexicon_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "seq", text: str = "title", carry=()) -> DataFrame:
     """(key, *carry, vader_compound): compound lexicon score of each row's text; 0 if no word matched."""
-    looked_up = df.withColumn("_lexicon", lexicon_map(lexicon)).withColumn(
-        "_found", F.transform(tokens(text), lambda token: F.try_element_at(F.col("_lexicon"), token)))
+    looked_up = df.withColumn("_lexicon", lexicon_buckets(lexicon)).withColumn(
+        "_found", F.transform(tokens(text), lambda token: F.try_element_at(F.get("_lexicon", _bucket(token)), token)))
     total = F.aggregate(F.transform("_found", _contribution), F.lit(0.0), lambda so_far, x: so_far + x)
     return looked_up.select(key, *carry, F.coalesce(total, F.lit(0.0)).alias("_s")).select(
         key, *carry, compound(F.col("_s")).alias("vader_compound"))

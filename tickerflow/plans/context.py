@@ -15,7 +15,7 @@ from tickerflow.operators.parallel import spread
 from tickerflow.session import sub_dir, use_utc
 from tickerflow.sources import payloads as payload_source
 from tickerflow.sources import storage
-from tickerflow.sources.tables import folder_size, read_optional, read_table
+from tickerflow.sources.tables import files_state, read_optional, read_table
 
 
 class Chain:
@@ -117,24 +117,19 @@ class Chain:
     @cached_property
     def symbols(self) -> DataFrame:
         """All symbols with feature rows, stored once for every fit of the chain."""
-        path = self.run_dir("symbols")
-        storage.write_table(self.filled.select("symbol").distinct(), path)
-        return self.spark.read.parquet(path)
+        return storage.publish(self.filled.select("symbol").distinct(), self.run_dir("symbols"))
 
     @cached_property
     def training_rows(self) -> DataFrame:
-        return dataset.label_rows(self.filled)
+        return dataset.add_label(self.filled).where(F.col("label").isNotNull())
 
     @cached_property
     def positioned(self) -> DataFrame:
         """Labelled rows with their (date, symbol) position, stored as a stage table.
 
-        Storing fixes the order of rows that tie on (date, symbol), so the fit, the hold-out and
-        the fold counts all see the same cut, and it ends the long lineage before training.
+        The fit, the hold-out and the fold counts all read it, and it ends the long lineage before training.
         """
-        path = self.run_dir("training_rows")
-        storage.write_table(dataset.with_positions(self.training_rows), path)
-        return self.spark.read.parquet(path)
+        return storage.publish(dataset.with_positions(self.training_rows), self.run_dir("training_rows"))
 
     @cached_property
     def counted_positions(self) -> DataFrame:
@@ -155,10 +150,13 @@ class Chain:
 
     def model_dir(self, name: str = "signal_model") -> str:
         """Models belong to the tables' present files: changed tables have no model until one is trained."""
-        size, files = folder_size(self.spark, self.tables_dir)
-        tag = hashlib.sha1(f"{self.tables_dir} {size} {files}".encode()).hexdigest()[:12]
+        tag = hashlib.sha1(f"{self.tables_dir} {self.tables_state}".encode()).hexdigest()[:12]
         return sub_dir(self.spark, "models", f"{name}-{tag}")
 
+    @cached_property
+    def tables_state(self) -> str:
+        return files_state(self.spark, self.tables_dir)
+
     def run_dir(self, *parts: str) -> str:
         return self.out_dir("runs", self.run_id, *parts)
 

@@ -36,44 +36,41 @@ def run_daily_signals(spark: SparkSession, tables_dir: str, end: dt.date | None
         return f"{out}/{name}"
 
     # 1. news collection
-    written = collect_news(base.payloads, stage("rejected_payloads"), stage("provider_article_counts"), stage("headlines"))
-    if written == 0 and storage.read_batches(spark, stage("headlines")) is None:
+    headlines = collect_news(base.payloads, stage("rejected_payloads"), stage("provider_article_counts"), stage("headlines"))
+    headlines = storage.read_current(spark, stage("headlines")) if headlines is None else headlines
+    if headlines is None:
         raise RuntimeError("news collection produced no headlines and no previous headline table exists")
-    headlines = spark.read.parquet(stage("headlines")).withColumn("seq", F.monotonically_increasing_id())
+    headlines = headlines.withColumn("seq", F.monotonically_increasing_id())
 
-    # 2. prices
-    date_range = prices.default_date_range(start, end)
+    # 2. prices, of all dates unless a range is asked for
+    date_range = prices.default_date_range(start, end) if start or end else None
     price_rows = prices.ingest_prices(base.table("quote_downloads"), base.table("ticker_map"), date_range)
-    if storage.write_table(price_rows, stage("prices")) == 0:
-        raise RuntimeError(f"no price bar falls in {date_range[0]} .. {date_range[1]}")
-    price_table = spark.read.parquet(stage("prices"))
+    price_table = storage.publish(price_rows, stage("prices"), if_not_empty=True)
+    if price_table is None:
+        raise RuntimeError("no price bar is left" + (f" in {date_range[0]} .. {date_range[1]}" if date_range else ""))
 
     # 3. headline scoring
     chain = Chain(spark, tables_dir, headlines=headlines)
-    storage.write_table(chain.scored_headlines.select("source", "title", "url", "date", "vader_compound",
-                                                      "finbert_sentiment"), stage("headlines_with_sentiment"))
-    scored = spark.read.parquet(stage("headlines_with_sentiment"))
+    scored = storage.publish(chain.scored_headlines.select("source", "title", "url", "date", "vader_compound",
+                                                           "finbert_sentiment"), stage("headlines_with_sentiment"))
 
     # 4. merge, with unusable tension rows set aside
     tension = read_optional(spark, tables_dir, "tension_scores")
     if tension is not None:
-        storage.write_table(merge.validate_tension_dates(tension), stage("rejected_tension_dates"))
+        storage.publish(merge.validate_tension_dates(tension), stage("rejected_tension_dates"))
         tension = merge.usable_tension(tension)
-    merged = merge.merge_market_data(price_table, scored, tension)
-    storage.write_table(merged, stage("merged_features"))
+    merged = storage.publish(merge.merge_market_data(price_table, scored, tension), stage("merged_features"))
 
     # 5. market features and labels
-    storage.write_table(features.label_market_features(price_table), stage("labeled_features"))
+    labeled = storage.publish(features.label_market_features(price_table), stage("labeled_features"))
 
     # 6. training, on the stored stage tables
-    staged = StagedChain(spark, tables_dir, spark.read.parquet(stage("merged_features")),
-                         spark.read.parquet(stage("labeled_features")), out)
+    staged = StagedChain(spark, tables_dir, merged, labeled, out)
     _train(staged, name="daily_signal_model")
 
     # 7. latest signals
     signals = latest_signals(staged.model_dir("daily_signal_model"), staged.filled, staged.feature_names)
-    storage.write_table(signals, stage("signals_latest"))
-    return spark.read.parquet(stage("signals_latest"))
+    return storage.publish(signals, stage("signals_latest"))
 
 
 class StagedChain(Chain):

@@ -178,10 +178,10 @@ def daily_prices(spark: SparkSession, tables_dir: str, start: dt.date | None = N
     c = Chain(spark, tables_dir)
     date_range = prices.default_date_range(start, end) if start or end else None
     table = prices.ingest_prices(c.table("quote_downloads"), c.table("ticker_map"), date_range)
-    path = c.out_dir("prices")
-    if storage.write_table(table, path) == 0:
+    stored = storage.publish(table, c.out_dir("prices"), if_not_empty=True)
+    if stored is None:
         raise ValueError("no price bar falls in the date range")
-    return spark.read.parquet(path)
+    return stored
 
 
 def price_date_range(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
@@ -247,9 +247,7 @@ def multi_horizon_labels(spark: SparkSession, tables_dir: str, horizons=(1, 5, 1
 def label_market_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write daily prices with returns, moving averages, volatility and the next-day label."""
     c = Chain(spark, tables_dir)
-    path = c.out_dir("labeled_features")
-    storage.write_table(c.labeled, path)
-    return spark.read.parquet(path)
+    return storage.publish(c.labeled, c.out_dir("labeled_features"))
 
 
 def label_balance_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,10 +128,7 @@ def score_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rhetoric-processing stage: lexicon and model sentiment for every archived headline,
     written as the scored headline table."""
     c = Chain(spark, tables_dir)
-    scored = c.scored_headlines.select(*SCORED_COLUMNS)
-    path = c.out_dir("headlines_with_sentiment")
-    storage.write_table(scored, path)
-    return spark.read.parquet(path)
+    return storage.publish(c.scored_headlines.select(*SCORED_COLUMNS), c.out_dir("headlines_with_sentiment"))
 
 
 def daily_mean_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,9 +170,7 @@ def unmatched_news_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_market_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merge stage: prices with daily sentiment and tension scores, written as a table."""
     c = Chain(spark, tables_dir)
-    path = c.out_dir("merged_features")
-    storage.write_table(c.merged, path)
-    return spark.read.parquet(path)
+    return storage.publish(c.merged, c.out_dir("merged_features"))
 
 
 def feature_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from tickerflow.functions.labels import binary_label
 from tickerflow.operators import analyst, dataset, evaluation
 from tickerflow.operators import features as market_features
-from tickerflow.operators.model import ForestSettings, fit_forest, load_model, save_model, score
+from tickerflow.operators.model import ForestSettings, fit_forest, has_model, load_model, save_model, score
 from tickerflow.plans.context import Chain
 from tickerflow.plans.labels import BINARY_LABEL_SQL, DEDUP_LABELS_SQL
 from tickerflow.plans.market import LABELED_FEATURES_SQL
 from tickerflow.plans.text import MERGE_MARKET_DATA_SQL
 from tickerflow.sources import storage
-from tickerflow.sources.tables import exists
 
 FEATURES = ("vader_compound", "strait_tension", "port_tension", "airspace_tension", "cable_tension",
             "ret_1d", "ret_5d", "ma_5d", "ma_20d", "vol_10d")
@@ -122,7 +121,7 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: joined rows, rows kept with a label, rows dropped without one."""
-    return dataset.training_row_audit(Chain(spark, tables_dir).filled)
+    return dataset.training_row_audit(dataset.add_label(Chain(spark, tables_dir).filled))
 
 
 def chrono_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,27 +166,29 @@ class TrainedModel:
         return score(self.model, self.test).select("date", "symbol", "label", "prediction", "p_up")
 
 
-def _train(c: Chain, positioned: DataFrame | None = None, settings: ForestSettings = DEFAULT_FOREST,
+def _train(c: Chain, rows: DataFrame | None = None, settings: ForestSettings = DEFAULT_FOREST,
            name: str = "signal_model") -> TrainedModel:
     """Fit, save the model, write per-symbol metrics (only if a symbol qualifies), the overall
-    report and the kept / dropped row counts."""
-    if positioned is None:
-        positioned, cut = c.positioned, c.cut
+    report and the kept / dropped row counts.
+
+    ``rows`` are feature rows with a label of another kind, NULL where they have none.
+    """
+    if rows is None:
+        rows, positioned, cut = dataset.add_label(c.filled), c.positioned, c.cut
     else:
-        path = c.run_dir(f"{name}_training_rows")
-        storage.write_table(positioned, path)
-        positioned = c.spark.read.parquet(path)
+        labelled = dataset.with_positions(rows.where(F.col("label").isNotNull()))
+        positioned = storage.publish(labelled, c.run_dir(f"{name}_training_rows"))
         n = positioned.count()
         if n == 0:
             raise ValueError("no labelled training rows remain")
         cut = dataset.split_point(n)
     trained = TrainedModel(c, positioned, cut, settings)
-    save_model(trained.model, c.model_dir(name))
+    save_model(c.spark, trained.model, c.model_dir(name))
     preds = trained.predictions.persist()
     metrics = evaluation.per_group_report(preds).select(*METRIC_COLUMNS)
-    storage.write_table(metrics, c.out_dir(f"{name}_metrics_per_symbol"), if_not_empty=True)
-    storage.write_table(evaluation.classification_report(preds), c.out_dir(f"{name}_holdout_report"))
-    storage.write_table(dataset.training_row_audit(c.filled), c.out_dir("training_row_audit"))
+    storage.publish(metrics, c.out_dir(f"{name}_metrics_per_symbol"), if_not_empty=True)
+    storage.publish(evaluation.classification_report(preds), c.out_dir(f"{name}_holdout_report"))
+    storage.publish(dataset.training_row_audit(rows), c.out_dir(f"{name}_row_audit"))
     trained.metrics = metrics
     trained.preds = preds
     return trained
@@ -201,9 +202,9 @@ def train_signal_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _holdout(c: Chain) -> DataFrame:
     """Hold-out predictions of the saved model, fitting and saving it first if there is none."""
-    if not exists(c.spark, c.model_dir("signal_model")):
+    if not has_model(c.spark, c.model_dir()):
         return _train(c).preds
-    model = load_model(c.model_dir("signal_model"))
+    model = load_model(c.spark, c.model_dir())
     test = c.positioned.where(F.col("position") >= c.cut)
     return score(model, test).select("date", "symbol", "label", "prediction", "p_up")
 
@@ -291,6 +292,7 @@ def tune_signal_model(spark: SparkSession, tables_dir: str, draws: int = SEARCH_
     train_rows = c.positioned.where(F.col("position") < c.cut).persist()
     bounds = dataset.fold_bounds(c.cut)
     candidates = draw_settings(draws)
+    c.symbols, c.feature_names  # worked out once, before the threads below ask for them
 
     def evaluate(s: ForestSettings) -> float:
         accs = [a for *_, a in _fold_accuracy(c, train_rows, bounds, s) if a is not None]
@@ -316,11 +318,9 @@ def train_on_analyst_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = (
         c.filled.join(feed, ["date", "symbol"], "inner")
         .withColumn("label", binary_label("feed_label"))
-        .where(F.col("label").isNotNull())
         .drop("feed_label")
     )
-    positioned = dataset.with_positions(rows)
-    return _train(c, positioned, name="analyst_label_model").metrics
+    return _train(c, rows, name="analyst_label_model").metrics
 
 
 #: Names under which a label column is looked for, in this order.
@@ -328,7 +328,7 @@ LABEL_COLUMNS = ("target_label", "label", "target", "signal", "class", "directio
 
 
 def train_on_threshold_labels(spark: SparkSession, tables_dir: str, horizon: int = 1, thresh: float = 0.003,
-                              label_source: str = "threshold") -> DataFrame:
+                              label_source: str = "threshold", settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The forest trained on forward returns beyond a threshold, near-flat days left out.
 
     With ``label_source="column"`` the first label column present counts, and threshold labels only
@@ -342,8 +342,7 @@ def train_on_threshold_labels(spark: SparkSession, tables_dir: str, horizon: int
         calls = market_features.add_threshold_label(c.prices, horizon, thresh).select(
             "date", "symbol", F.col("threshold_label").alias("call"))
         rows = c.filled.join(calls, ["date", "symbol"]).withColumn("label", binary_label("call")).drop("call")
-    positioned = dataset.with_positions(rows.where(F.col("label").isNotNull()))
-    return _train(c, positioned, name="threshold_label_model").metrics
+    return _train(c, rows, settings, "threshold_label_model").metrics
 
 
 TRAIN_ON_ANALYST_LABELS_SUPPORT_SQL = f"""

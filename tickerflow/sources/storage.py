@@ -1,12 +1,17 @@
 """Idempotent table writes.
 
-Stored tables are Parquet folders partitioned by a ``batch`` column. A writer replaces only its
+Stage tables are published as whole versions: each run writes a folder of its own and then notes it as the
+current one, so no reader ever sees a table change or half of one. Old versions are not removed.
+
+Tables that grow by batches are Parquet folders partitioned by a ``batch`` column. A writer replaces only its
 own batch's partition, so re-running a batch, or resuming one that
 stopped part way, leaves exactly one copy of its rows. Readers see the union of all batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,19 +61,54 @@ def read_batches(spark: SparkSession, path: str, schema=None, exclude: str | Non
     return df
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", if_not_empty: bool = False) -> int:
-    """Overwrite a stage table; returns the rows written.
+PUBLISHED = "number long, version string"
+
+
+def new_version(path: str) -> str:
+    """A folder of its own for the next version of what is stored at ``path``."""
+    return f"{path}/versions/v{uuid.uuid4().hex}"
+
+
+def switch_to(spark: SparkSession, path: str, version: str) -> None:
+    """Make a complete version the current one. Earlier versions stay for those who still read them."""
+    newest = _newest(spark, path)
+    entry = spark.range(1).select(F.lit((newest.number if newest else 0) + 1).cast("long").alias("number"))
+    # A folder for each entry, so that jobs may publish at the same time.
+    entry.coalesce(1).write.parquet(f"{path}/published/version={version.rsplit('/', 1)[1]}")
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the current version, or None if nothing was ever published at ``path``."""
+    newest = _newest(spark, path)
+    return f"{path}/versions/{newest.version}" if newest else None
+
+
+def _newest(spark: SparkSession, path: str):
+    try:
+        published = spark.read.schema(PUBLISHED).parquet(f"{path}/published")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    return published.agg(F.max(F.struct("number", "version")).alias("newest")).first().newest
+
+
+def publish(df: DataFrame, path: str, if_not_empty: bool = False) -> DataFrame | None:
+    """Write a stage table as a new version, make it the current one and return it.
 
-    With ``if_not_empty`` an empty result leaves the previous table in place: the rows are
-    persisted (recomputable if an executor is lost) and checked before anything is replaced.
+    The result stays readable when the table is published again, and a run that stops part way leaves the
+    former version in place. With ``if_not_empty`` so does an empty result, for which None is returned.
     """
-    if if_not_empty:
-        df = df.persist()
-        try:
-            if df.isEmpty():
-                return 0
-            return write_table(df, path, fmt)
-        finally:
-            df.unpersist()
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path).count()
+    version = new_version(path)
+    df.write.parquet(version)
+    stored = df.sparkSession.read.schema(df.schema).parquet(version)
+    if if_not_empty and stored.isEmpty():
+        return None
+    switch_to(df.sparkSession, path, version)
+    return stored
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of a published table, or None if there is none."""
+    version = current_version(spark, path)
+    return None if version is None else spark.read.parquet(version)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 INPUT_TABLES = (
     "headline_archive",
@@ -53,8 +54,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(folder)
 
 
-def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Bytes and number of files in a folder."""
-    store, folder = _folder(spark, path)
-    summary = store.getContentSummary(folder)
-    return summary.getLength(), summary.getFileCount()
+def files_state(spark: SparkSession, path: str) -> str:
+    """A text that changes when Parquet files below a folder are added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+    return str(tuple(files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()))

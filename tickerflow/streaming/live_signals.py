@@ -44,7 +44,7 @@ def start(spark: SparkSession, quotes: DataFrame, headlines: DataFrame, ticker_m
 
     The model is loaded once, and it is an error if there is none.
     """
-    model = load_model(model_path)
+    model = load_model(spark, model_path)
     prices_path, news_path, signals_path = (f"{state_path}/{name}" for name in ("prices", "news", "signals"))
 
     def each(rows: DataFrame, batch_id: int) -> None:
