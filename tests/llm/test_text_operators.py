@@ -70,7 +70,10 @@ def test_filter_of_many_blocks_holds_every_count(spark, monkeypatch):
     rows = list(zip(grams.view(np.int64).tolist(), top.tolist(), strict=True))
     held = language_model.build_filter(spark.createDataFrame(rows, "gram long, top int"))
     assert len(held.blocks) == held.size > 10
-    got = held.counts(np.concatenate((grams, language_model.mix(grams))))
+    asked = np.concatenate((grams, language_model.mix(grams)))
+    order = np.argsort(asked)
+    got = np.empty(len(asked))
+    got[order] = language_model.counts_of_steps(held.steps(asked[order])[0])
     assert (got[:3000] >= 2 ** (top / 2) - 1e-9).all() and (got[:3000] > 2 ** (top / 2) + 1e-9).mean() < 0.05 and (got[3000:] > 0).mean() < 0.05
 
 
@@ -176,3 +179,27 @@ def test_pipeline_keeps_columns_and_takes_empty_tables(spark):
         result = stage(spark, docs, SF)
         assert number == len(corpus_pipeline.STAGES) or result.columns == docs.columns
         assert 0 < result.count() <= docs.count()
+
+
+def test_scores_follow_from_the_exact_counts(spark):
+    docs = read(spark, SF, "documents").select("doc_id", "text")
+    texts = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or "")), " "] for r in docs.collect()}
+    learned = [words for i, words in texts.items() if i % 3]
+    single = Counter(w for words in learned for w in words)
+    # The first word of a text follows the end of another one.
+    double = Counter((a, b) for words in learned for a, b in zip([" ", *words], words, strict=False))
+    total, types = sum(single.values()), len(single)
+
+    def rounded(n):
+        return 2 ** (math.floor(math.log2(n) * 2 + 1e-9) / 2) if n else 0.0
+
+    unit = (total + types) / sum(map(rounded, single.values())) / (total + types + 1)
+
+    def probability(a, b):
+        before, after = rounded(single[a]), min(rounded(double[a, b]), rounded(single[a]))
+        return 0.9 * (rounded(single[b]) * unit or 1 / (total + types + 1)) + 0.1 * (after / (before * math.sqrt(2)) if before else 0)
+
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, docs.where("doc_id % 3 <> 0").select("text")).collect()}
+    off = [abs(got[i] - sum(math.log10(probability(a, b)) for a, b in zip([" ", *w], w, strict=False))) / len(w) for i, w in texts.items()]
+    # A filter takes a few n-grams for others, so a score may be a little higher than exact counts have it.
+    assert np.median(off) < 1e-3 and np.mean(off) < 0.01 and max(off) < 0.5

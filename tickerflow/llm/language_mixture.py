@@ -149,4 +149,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = identify_languages(docs, docs.where(~held_out).select(F.col("text").cast("string"), F.col("lang").cast("string")))
-    return found.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *found.columns[1:])

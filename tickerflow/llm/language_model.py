@@ -4,8 +4,8 @@ Counts are quantised in steps by a factor of 2 ** 0.5. The filter holds an n-gra
 its count has reached, so asking for one step after another until the first miss returns the count's size.
 
 Every n-gram is kept, however rare, so the filter grows with the corpus. It is split by hash into blocks of
-bounded size. Each is built in a task of its own and sent to every worker, which looks up a million tokens
-at a time in one block after another and holds a single block in memory.
+bounded size. Each is built in a task of its own and sent to every worker, which looks up the distinct n-grams
+of three million tokens at a time in one block after another and holds a single block in memory.
 
 A second, plain score beside the model's is the unigram probability with one added to every count.
 It needs the exact counts of all words: those of common words, a million at most, go to every worker, and the
@@ -19,6 +19,7 @@ columns are ignored. Without training rows, every score follows from counts of 0
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,8 +42,9 @@ STEP = 2**0.5
 #: Weight of the pair's own frequency in a token's probability; the rest is the single word's.
 PAIR_WEIGHT = 0.1
 COUNT_TOKENS = 2_000_000
-#: Tokens that a worker looks up at a time; each time it reads the whole filter.
-LOOK_UP_TOKENS = 1_000_000
+#: Tokens that a worker looks up at a time, at about 50 bytes each; each time it reads the whole filter.
+LOOK_UP_TOKENS = 3_000_000
+PART_TOKENS = 1 << 17
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,15 +80,6 @@ def _count(pairs: bool):
     return run
 
 
-def look_up(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's place in a sorted array, and whether it is there."""
-    if not len(sorted_keys):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    own, back = np.unique(keys, return_inverse=True)
-    at = np.minimum(np.searchsorted(sorted_keys, own), len(sorted_keys) - 1)
-    return at[back], (sorted_keys[at] == own)[back]
-
-
 def places(grams: np.ndarray, step: int, probe: int, size: int) -> np.ndarray:
     """The bits that stand for n-grams and a step in a block of this many bits, a power of two."""
     base = mix(grams + U64(step))
@@ -131,15 +124,15 @@ class CountFilter:
     blocks: dict[int, Broadcast]
     size: int
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The count that each n-gram has reached for sure; 0 for those not held."""
-        own, back = np.unique(grams, return_inverse=True)
-        at = np.searchsorted((own >> U64(32)) * U64(self.size) >> U64(32), np.arange(self.size + 1, dtype=U64))
-        reached = np.zeros(len(own), np.int64)
+    def steps(self, *grams: np.ndarray) -> list[np.ndarray]:
+        """The number of steps that each n-gram has reached for sure, for sorted arrays of them; each block is read once."""
+        edges = [np.searchsorted((x >> U64(32)) * U64(self.size) >> U64(32), np.arange(self.size + 1, dtype=U64)) for x in grams]
+        reached = [np.zeros(len(x), np.uint8) for x in grams]
         for i, block in self.blocks.items():
-            if at[i] < at[i + 1]:
-                reached[at[i] : at[i + 1]] = steps_reached(_loaded(block), own[at[i] : at[i + 1]])
-        return np.where(reached > 0, STEP ** (reached - 1.0), 0.0)[back]
+            bits = _loaded(block)
+            for own, out, at in zip(grams, reached, edges, strict=True):
+                out[at[i] : at[i + 1]] = steps_reached(bits, own[at[i] : at[i + 1]])
+        return reached
 
 
 def build_filter(ngrams: DataFrame) -> CountFilter:
@@ -183,15 +176,39 @@ def train(texts: DataFrame) -> tuple[Model, CountFilter, DataFrame]:
     return model, build_filter(ngrams), counts
 
 
-def token_probabilities(model: Model, ngrams: CountFilter, grams: np.ndarray) -> np.ndarray:
-    """Each token's probability after the one before it, the first one's after an end; the last one is an end."""
-    before = np.roll(grams, 1)
-    counts, both = np.split(ngrams.counts(np.concatenate((grams, pair(before, grams)))), 2)
-    single = np.where(counts > 0, counts * model.unit, model.unseen)
-    history = np.roll(counts, 1)
-    # The history may have occurred up to a step more often than the filter tells.
-    after = np.minimum(both, history) / np.maximum(history * STEP, 1e-9)
-    return (1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * after
+def counts_of_steps(steps: np.ndarray) -> np.ndarray:
+    return np.where(steps > 0, STEP ** (steps - 1.0), 0.0)
+
+
+class Scorer:
+    """What a model says about the tokens of some texts. Distinct words and pairs are looked up once."""
+
+    def __init__(self, model: Model, ngrams: CountFilter, grams: np.ndarray):
+        self.model, self.grams = model, grams
+        self.words = np.unique(grams)
+        # The first token is taken to follow an end, as the last one is an end.
+        self.pairs = np.unique(pair(np.roll(grams, 1), grams))
+        self.word_steps, self.pair_steps = ngrams.steps(self.words, self.pairs)
+        place = np.minimum(np.searchsorted(model.common, self.words), max(0, len(model.common) - 1))
+        known = model.common[place] == self.words if len(model.common) else np.zeros(len(self.words), bool)
+        self.exact = np.where(known, model.common_counts[place] if len(model.common) else 0, 0)
+
+    def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Exact counts of common words, 0 for others, and log-probabilities, for stretches of tokens."""
+        before, seen = self.grams[-1:], 0.0
+        for start in range(0, len(self.grams), PART_TOKENS):
+            some = self.grams[start : start + PART_TOKENS]
+            word = np.searchsorted(self.words, some)
+            counts = counts_of_steps(self.word_steps[word])
+            if not start:
+                seen = counts_of_steps(self.word_steps[np.searchsorted(self.words, before)])[0]
+            both = counts_of_steps(self.pair_steps[np.searchsorted(self.pairs, pair(np.concatenate((before, some[:-1])), some))])
+            history = np.concatenate(([seen], counts[:-1]))
+            single = np.where(counts > 0, counts * self.model.unit, self.model.unseen)
+            # The history may have occurred up to a step more often than the filter tells.
+            after = np.minimum(both, history) / np.maximum(history * STEP, 1e-9)
+            yield self.exact[word], np.log10((1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * after)
+            before, seen = some[-1:], counts[-1]
 
 
 def _chunks(batches):
@@ -214,13 +231,13 @@ def _score(shared, ngrams: CountFilter):
     def run(batches):
         model, row = shared.value, TaskContext.get().partitionId() << 40
         for ids, grams, at in _chunks(batches):
-            place, known = look_up(model.common, grams)
-            counts = np.where(known, model.common_counts[place] if len(model.common) else 0, 0)
+            exact, score = (np.concatenate(x) for x in zip(*Scorer(model, ngrams, grams).parts(), strict=True))
+            known = exact > 0
             rare_at = np.concatenate(([0], np.cumsum(~known)))[at]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(ids))), ids, pa.array(np.diff(at)),
-                 pa.array(per_text(np.add, known.astype(np.int64), at)), pa.array(per_text(np.add, np.log10(counts + 1.0), at)),
-                 pa.array(per_text(np.add, np.log10(token_probabilities(model, ngrams, grams)), at)),
+                 pa.array(per_text(np.add, known.astype(np.int64), at)), pa.array(per_text(np.add, np.log10(exact + 1.0), at)),
+                 pa.array(per_text(np.add, score, at)),
                  pa.ListArray.from_arrays(pa.array(rare_at.astype(np.int32)), pa.array(as_long(grams[~known])))],
                 ["row", "doc_id", "n_tokens", "n_common", "common_score", "score", "others"])
             row += len(ids)
@@ -251,4 +268,4 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = score_texts(docs, docs.where(~held_out).select("text"))
-    return scores.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scores.columns[1:])
