@@ -5,7 +5,7 @@ its count has reached, so asking for one step after another until the first miss
 
 Every n-gram is kept, however rare, so the filter grows with the corpus. It is split by hash into blocks of
 bounded size. Each is built in a task of its own and sent to every worker, which looks up the distinct n-grams
-of three million tokens at a time in one block after another and holds a single block in memory.
+of a million tokens and more at a time in one block after another and holds a single block in memory.
 
 A second, plain score beside the model's is the unigram probability with one added to every count.
 It needs the exact counts of all words: those of common words, a million at most, go to every worker, and the
@@ -41,9 +41,9 @@ BLOCK_BITS = 2**25
 STEP = 2**0.5
 #: Weight of the pair's own frequency in a token's probability; the rest is the single word's.
 PAIR_WEIGHT = 0.1
-COUNT_TOKENS = 2_000_000
+COUNT_TOKENS = 1_500_000
 #: Tokens that a worker looks up at a time, at about 50 bytes each; each time it reads the whole filter.
-LOOK_UP_TOKENS = 3_000_000
+LOOK_UP_TOKENS = 1_500_000
 PART_TOKENS = 1 << 17
 
 
@@ -57,9 +57,15 @@ def pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first) + second)
 
 
-def _counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+def in_parts(batch: pa.RecordBatch, rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """A large batch in small ones, as the receiving side sets memory aside for the largest that it meets."""
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
+def _counted(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     gram, n = np.unique(np.concatenate(parts), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(as_long(gram)), pa.array(n)], ["gram", "n"])
+    return in_parts(pa.RecordBatch.from_arrays([pa.array(as_long(gram)), pa.array(n)], ["gram", "n"]))
 
 
 def _count(pairs: bool):
@@ -72,10 +78,10 @@ def _count(pairs: bool):
             parts.append(pair(np.roll(grams, 1), grams) if pairs else grams)
             size += len(grams)
             if size >= COUNT_TOKENS:
-                yield _counted(parts)
+                yield from _counted(parts)
                 parts, size = [], 0
         if parts:
-            yield _counted(parts)
+            yield from _counted(parts)
 
     return run
 
@@ -86,16 +92,33 @@ def places(grams: np.ndarray, step: int, probe: int, size: int) -> np.ndarray:
     return ((base + U64(probe) * ((base >> U64(32)) | U64(1))) & U64(size - 1)).astype(np.int64)
 
 
-def _block(size: int):
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        bits = np.zeros(size, bool)
-        for batch in table.to_batches(max_chunksize=100_000):
-            grams, top = batch.column("gram").to_numpy().view(U64), batch.column("top").to_numpy()
-            for step in range(top.max() + 1):
-                grams, top = grams[top >= step], top[top >= step]
-                for probe in range(PROBES):
-                    bits[places(grams, step, probe, size)] = True
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+def _build(size: int):
+    """Packed blocks of so many bits from rows (block, gram, top) that are sorted by block."""
+
+    def packed(block: int, bits: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["block", "bits"])
+
+    def run(batches):
+        current, bits = None, np.zeros(size, bool)
+        for batch in batches:
+            block, grams, top = (batch.column(c).to_numpy() for c in ("block", "gram", "top"))
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                if start == end:
+                    continue
+                if block[start] != current:
+                    if current is not None:
+                        yield packed(current, bits)
+                        bits[:] = False
+                    current = block[start]
+                some, last = grams[start:end].view(U64), top[start:end]
+                for step in range(last.max() + 1):
+                    some, last = some[last >= step], last[last >= step]
+                    for probe in range(PROBES):
+                        bits[places(some, step, probe, size)] = True
+        if current is not None:
+            yield packed(current, bits)
 
     return run
 
@@ -140,8 +163,8 @@ def build_filter(ngrams: DataFrame) -> CountFilter:
     bits = BITS_PER_ENTRY * (ngrams.agg(F.sum(F.col("top") + 1)).first()[0] or 1)
     size = math.ceil(bits / BLOCK_BITS)
     block = F.shiftrightunsigned(F.shiftrightunsigned("gram", 32) * F.lit(size), 32).cast("int")
-    built = stored(ngrams.groupBy(block.alias("block")).applyInArrow(
-        _block(1 << math.ceil(math.log2(bits / size))), "block int, bits binary"))
+    dealt = ngrams.withColumn("block", block).repartition("block").sortWithinPartitions("block")
+    built = stored(dealt.mapInArrow(_build(1 << math.ceil(math.log2(bits / size))), "block int, bits binary"))
     context = ngrams.sparkSession.sparkContext
     return CountFilter({row.block: context.broadcast(bytes(row.bits)) for row in built.toLocalIterator()}, size)
 
@@ -234,12 +257,12 @@ def _score(shared, ngrams: CountFilter):
             exact, score = (np.concatenate(x) for x in zip(*Scorer(model, ngrams, grams).parts(), strict=True))
             known = exact > 0
             rare_at = np.concatenate(([0], np.cumsum(~known)))[at]
-            yield pa.RecordBatch.from_arrays(
+            yield from in_parts(pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(ids))), ids, pa.array(np.diff(at)),
                  pa.array(per_text(np.add, known.astype(np.int64), at)), pa.array(per_text(np.add, np.log10(exact + 1.0), at)),
                  pa.array(per_text(np.add, score, at)),
                  pa.ListArray.from_arrays(pa.array(rare_at.astype(np.int32)), pa.array(as_long(grams[~known])))],
-                ["row", "doc_id", "n_tokens", "n_common", "common_score", "score", "others"])
+                ["row", "doc_id", "n_tokens", "n_common", "common_score", "score", "others"]), 2_000)
             row += len(ids)
 
     return run
