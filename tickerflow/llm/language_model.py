@@ -5,7 +5,7 @@ its count has reached, so asking for one step after another until the first miss
 
 Every n-gram is kept, however rare, so the filter grows with the corpus. It is split by hash into blocks of
 bounded size. Each is built in a task of its own and sent to every worker, which looks up the distinct n-grams
-of a million tokens and more at a time in one block after another and holds a single block in memory.
+of a million tokens at a time in one block after another and holds a single block in memory.
 
 A second, plain score beside the model's is the unigram probability with one added to every count.
 It needs the exact counts of all words: those of common words, a million at most, go to every worker, and the
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm.tables import read, stored
-from tickerflow.llm.textarrays import U64, as_long, blocks, mix, per_text, word_hashes
+from tickerflow.llm.textarrays import U64, as_long, blocks, mix, word_hashes
 
 END = U64(0x5DEECE66D)
 #: Words of at least this share have their exact counts sent to every worker: a million at most.
@@ -43,7 +43,7 @@ STEP = 2**0.5
 PAIR_WEIGHT = 0.1
 COUNT_TOKENS = 1_500_000
 #: Tokens that a worker looks up at a time, at about 50 bytes each; each time it reads the whole filter.
-LOOK_UP_TOKENS = 1_500_000
+LOOK_UP_TOKENS = 1_000_000
 PART_TOKENS = 1 << 17
 
 
@@ -254,14 +254,19 @@ def _score(shared, ngrams: CountFilter):
     def run(batches):
         model, row = shared.value, TaskContext.get().partitionId() << 40
         for ids, grams, at in _chunks(batches):
-            exact, score = (np.concatenate(x) for x in zip(*Scorer(model, ngrams, grams).parts(), strict=True))
-            known = exact > 0
-            rare_at = np.concatenate(([0], np.cumsum(~known)))[at]
+            known, sums, done = np.zeros(len(grams), bool), np.zeros((3, len(ids))), 0
+            for exact, score in Scorer(model, ngrams, grams).parts():
+                text = np.searchsorted(at, np.arange(done, done + len(exact)), "right") - 1
+                known[done : done + len(exact)] = exact > 0
+                for total, values in zip(sums, (exact > 0, np.log10(exact + 1.0), score), strict=True):
+                    total[text[0] : text[-1] + 1] += np.bincount(text - text[0], values)
+                done += len(exact)
+            others = grams[~known]
+            rare_at = at - np.concatenate(([0], np.cumsum(sums[0].astype(np.int64))))
             yield from in_parts(pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(ids))), ids, pa.array(np.diff(at)),
-                 pa.array(per_text(np.add, known.astype(np.int64), at)), pa.array(per_text(np.add, np.log10(exact + 1.0), at)),
-                 pa.array(per_text(np.add, score, at)),
-                 pa.ListArray.from_arrays(pa.array(rare_at.astype(np.int32)), pa.array(as_long(grams[~known])))],
+                 pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
+                 pa.ListArray.from_arrays(pa.array(rare_at.astype(np.int32)), pa.array(as_long(others)))],
                 ["row", "doc_id", "n_tokens", "n_common", "common_score", "score", "others"]), 2_000)
             row += len(ids)
 
