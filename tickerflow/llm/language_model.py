@@ -37,14 +37,16 @@ COMMON_SHARE = 2**-20
 BITS_PER_ENTRY = 12
 PROBES = 6
 #: Size of a block of the filter; a filter of one block may be smaller.
-BLOCK_BITS = 2**25
+BLOCK_BITS = 2**24
 STEP = 2**0.5
 #: Weight of the pair's own frequency in a token's probability; the rest is the single word's.
 PAIR_WEIGHT = 0.1
-COUNT_TOKENS = 1_500_000
+COUNT_TOKENS = 500_000
 #: Tokens that a worker looks up at a time, at about 50 bytes each; each time it reads the whole filter.
 LOOK_UP_TOKENS = 1_000_000
-PART_TOKENS = 1 << 17
+PART_TOKENS = 1 << 16
+#: Text that is cut into words at a time.
+TEXT_BYTES = 1 << 18
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +75,7 @@ def _count(pairs: bool):
 
     def run(batches):
         parts, size = [], 0
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=TEXT_BYTES):
             grams, _ = tokens(batch.column("text"))
             parts.append(pair(np.roll(grams, 1), grams) if pairs else grams)
             size += len(grams)
@@ -237,7 +239,7 @@ class Scorer:
 def _chunks(batches):
     """The doc_ids, tokens and offsets of texts that hold about ``LOOK_UP_TOKENS`` together."""
     ids, parts, ends, size = [], [], [np.zeros(1, np.int64)], 0
-    for batch in blocks(batches):
+    for batch in blocks(batches, limit=TEXT_BYTES):
         grams, at = tokens(batch.column("text"))
         ids.append(batch.column("doc_id"))
         parts.append(grams)

@@ -41,15 +41,15 @@ IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 def _power(base: int, n: int) -> np.ndarray:
     have = _powers.get(base)
     if have is None or len(have) < n:
-        size = 1 << max(n, BLOCK_BYTES + 1).bit_length()
+        size = 1 << n.bit_length()
         have = np.full(size, base, U64)
         have[0] = 1
         _powers[base] = have = np.cumprod(have, dtype=U64)
     return have[:n]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts batches between rows so that each piece holds about ``BLOCK_BYTES`` of text."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts batches between rows so that each piece holds about ``limit`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -57,7 +57,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(size, before + BLOCK_BYTES, "right")))
+            end = max(start + 1, int(np.searchsorted(size, before + limit, "right")))
             yield batch.slice(start, end - start)
             start = end
 
