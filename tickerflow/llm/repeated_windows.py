@@ -160,7 +160,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     windows = stored(
         open_runs.select("row", "start", "bytes").join(asked, ["row", "start"])
         .mapInArrow(_windows, "row long, start int, n long, digit long"))
-    repeated = windows.groupBy("digit").agg(F.sum("n").alias("n")).where("n > 1").select("digit")
+    repeated = stored(windows.groupBy("digit").agg(F.sum("n").alias("n")).where("n > 1").select("digit"))
     spans = (
         whole_runs.select("row", "start", "length")
         .union(whole_pieces.select("row", F.col("run") + F.col("first"), "length"))
@@ -206,7 +206,11 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of each document repeats elsewhere, and the digest of what remains."""
+    """How much of each document repeats elsewhere, the digest of what remains, and that text itself.
+
+    Where a cut parts a character, the text has a replacement character for each half.
+    """
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x.end - x.start)
     return remove_repeated_windows(read(spark, tables_dir, "documents")).select(
-        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
