@@ -102,3 +102,9 @@ def test_repeated_windows_match_brute_force(spark):
     got = repeated_windows.remove_repeated_windows(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(((r.doc_id, r.n_bytes, hashlib.sha256(r.kept).hexdigest()) for r in got), key=str) == sorted(want, key=str)
     assert all(r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.spans) for r in got)
+
+
+def test_vectors_of_any_magnitude(spark):
+    rows = [(1, [1.0, 0.5]), (2, [1e-200, 1e-200]), (3, [1e200, 1e200]), (4, [2e200, 2.1e200]), (5, [-1e-310, 1e-310])]
+    got = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (0, 1), 2: (2, 2), 3: (2, 2), 4: (2, 2), 5: (0, 5)}

@@ -39,14 +39,17 @@ def fit_centres(vectors: DataFrame, n: int, length: int, seed: int = 5) -> np.nd
     if cells == 1:
         return np.eye(1, length)
     sample = vectors.sample(min(1.0, SAMPLE_SIZE / n), seed) if n > SAMPLE_SIZE else vectors
+    largest = F.array_max(F.transform("embedding", lambda x: F.abs(x)))
     model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed).fit(
-        stored(sample.select(array_to_vector("embedding").alias("features"))))
+        stored(sample.select(array_to_vector(F.transform("embedding", lambda x: x / largest)).alias("features"))))
     centres = np.array(model.clusterCenters(), np.float64)
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
 def unit_rows(column: pa.ListArray) -> np.ndarray:
     rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    # Scaled by a power of two, which is exact, so that squares neither vanish nor overflow.
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(1, initial=0))[1][:, None])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
