@@ -44,15 +44,17 @@ def source_targets(sizes: DataFrame, share: float, repeats: int) -> DataFrame:
     return level.withColumn("target", F.least(limit.cast("double"), F.max("level").over(everyone) * F.col("weight"))).drop("level")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, repeats: int = 2, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, repeats: int = 2, seed: int = 17,
+                size: Column | None = None) -> DataFrame:
     """How often the mix takes each document: (doc, size, source_size, target, copies).
 
     doc is a struct of the input's columns; copies runs from 0 to ``repeats``. The mix holds ``share``
-    times the words of all documents, as far as whole documents allow.
+    times the words of all documents, as far as whole documents allow. ``size`` gives the number of words
+    where it is known already, so that the texts need not be there.
     """
     queue = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
-        word_count(F.col("text").cast("string")).alias("size"),
+        (word_count(F.col("text").cast("string")) if size is None else size).alias("size"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("~")).alias("source_key"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
     ).withColumn("place", F.xxhash64("id", F.lit(seed))).withColumn("slice", F.shiftright("place", 64 - SLICE_BITS))
@@ -92,5 +94,6 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from each document, repeats counted, beside its source's target."""
-    mix = mix_sources(read(spark, tables_dir, "documents"))
+    docs = read(spark, tables_dir, "documents")
+    mix = mix_sources(stored(docs.select("doc_id", "source", word_count(F.col("text").cast("string")).alias("words"))), size=F.col("words"))
     return mix.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
