@@ -2,7 +2,7 @@
 
 Every item's word trigrams are looked up in the whole corpus. Those that occur become its seeds unless they
 are more than ten times as frequent as the item's median, so each item has seeds however common its words
-are. Where a text holds two seeds in line, the item is aligned with the surrounding passage by
+are. Where a text holds a seed and enough of the item's other words around it, the item is aligned with the surrounding passage by
 Smith-Waterman over words, which scores copies with words changed, added or left out. The score is relative
 to that of the item with itself. Short items share phrases like "what is the" with many texts, so the shorter
 an item is, the larger the part of it that has to match, up to all of it.
@@ -28,12 +28,10 @@ from tickerflow.llm.textarrays import FOLDED_VALUES, U64, WITHOUT_SIGNS, Hasher,
 SEED_WORDS = 3
 #: A trigram this many times as frequent as the item's median is no seed.
 COMMONER = 10
-#: Items of fewer words are aligned where a single seed occurs.
-SHORT_ITEM = 10
-MIN_SCORE = 0.5
+MIN_SCORE = 0.45
 #: A passage matches at least this many words of an item, or the whole item if it is shorter.
 MIN_WORDS = 6
-MISMATCH = GAP = 0.5
+MISMATCH = GAP = 0.25
 #: Words of test items that are sent to the workers at a time.
 BLOCK_WORDS = 1_000_000
 FILTER_BITS = 22
@@ -128,13 +126,15 @@ def passages(items: Items, words: np.ndarray, at: np.ndarray, min_score: float)
     new = np.concatenate(([True], (np.diff(item) != 0) | (np.diff(text) != 0) | (np.diff(begin) > length[1:] // 2)))
     first = np.flatnonzero(new)
     for a, b in zip(first, np.append(first[1:], len(begin)) - 1, strict=True):
-        if a == b and length[a] >= SHORT_ITEM:
-            continue
         i, t, spare = item[a], text[a], length[a] // 2
         own = items.words[items.at[i] : items.at[i + 1]]
         start, end = max(at[t], begin[a] - spare), min(at[t + 1], begin[b] + length[a] + spare)
+        needed = max(min_score * len(own), min(MIN_WORDS, len(own)))
+        # No alignment scores higher than the number of the item's words that are there at all.
+        if np.isin(own, words[start:end]).sum() < needed:
+            continue
         score, stop = best_alignment(own, words[start:end])
-        if score >= max(min_score * len(own), min(MIN_WORDS, len(own))):
+        if score >= needed:
             _, back = best_alignment(own[::-1], words[start : start + stop][::-1])
             yield int(t), int(i), score / len(own), int(start + stop - back), int(start + stop)
 
