@@ -118,10 +118,14 @@ def _identify(model):
             column = batch.column("text")
             cells, words, at = word_trigrams(column)
             lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            fit = np.zeros(len(column))
             if len(names):
                 scores = np.stack([per_text(np.add, row[cells], words) for row in logs]).astype(np.float64)
                 # A word tells at most so much against a language; the bound keeps likelihoods above zero.
-                share = mixtures(np.exp(np.maximum(scores - scores.max(0), -200)), at)
+                likelihood = np.exp(np.maximum(scores - scores.max(0), -200))
+                share = mixtures(likelihood, at)
+                explained = np.log((likelihood * np.repeat(share.T, np.diff(at), axis=1)).sum(0)) + scores.max(0)
+                fit = per_text(np.add, explained + np.diff(words) * np.log(CELLS), at)
                 top = share.argmax(1)
                 score = np.where(lettered, np.clip(share[np.arange(len(top)), top], 0, 1), 0.0)
             else:
@@ -129,19 +133,23 @@ def _identify(model):
             pick = [names[i] if known else UNKNOWN for i, known in zip(top, lettered, strict=True)]
             parts = [{names[i]: float(row[i]) for i in np.flatnonzero(row > 0.005)} if known else {} for row, known in zip(share, lettered, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(pick, pa.string()), pa.array(score),
+                [batch.column("doc_id"), pa.array(pick, pa.string()), pa.array(score), pa.array(fit),
                  pa.array([list(p.items()) for p in parts], pa.map_(pa.string(), pa.float64()))],
-                ["doc_id", "lang_pred", "score", "proportions"])
+                ["doc_id", "lang_pred", "score", "fit", "proportions"])
 
     return run
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """One row (doc_id, lang_pred, score, proportions) for each document (doc_id, text): its main
-    language, that language's proportion, and the proportions of all languages found in it."""
+    """One row (doc_id, lang_pred, score, fit, proportions) for each document (doc_id, text): its main
+    language, that language's proportion, and the proportions of all languages found in it.
+
+    fit is how much better these languages explain the text than chance does, as a difference of
+    log-likelihoods; far below zero, the text is in none of the languages learned.
+    """
     model = docs.sparkSession.sparkContext.broadcast(learn(labelled))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _identify(model), "doc_id long, lang_pred string, score double, proportions map<string,double>")
+        _identify(model), "doc_id long, lang_pred string, score double, fit double, proportions map<string,double>")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

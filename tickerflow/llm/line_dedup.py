@@ -71,4 +71,5 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its boilerplate lines removed, and how many it lost."""
-    return remove_boilerplate(read(spark, tables_dir, "documents")).select("doc.*", "n_removed")
+    docs = read(spark, tables_dir, "documents")
+    return remove_boilerplate(docs).select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "n_removed"], "n_removed")
