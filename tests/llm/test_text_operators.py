@@ -203,3 +203,50 @@ def test_scores_follow_from_the_exact_counts(spark):
     off = [abs(got[i] - sum(math.log10(probability(a, b)) for a, b in zip([" ", *w], w, strict=False))) / len(w) for i, w in texts.items()]
     # A filter takes a few n-grams for others, so a score may be a little higher than exact counts have it.
     assert np.median(off) < 1e-3 and np.mean(off) < 0.01 and max(off) < 0.5
+
+
+def test_pipeline_stages_with_known_answers(spark):
+    docs = read(spark, SF, "documents").where("doc_id < 300").select("doc_id", "text", "lang", "source").withColumn("copies", F.lit("x"))
+    dice = np.random.default_rng(1)
+    noise = " ".join("".join(dice.choice(list("qxzjvkwy"), 7)) for _ in range(60))  # made up: no language has such words
+    odd = spark.createDataFrame([(1001, noise, None, "a", "x"), (1002, "1 2 3", "en", "a", "x")], docs.schema)
+    left = corpus_pipeline.recognised_language(spark, docs.union(odd).withColumn("unknown", F.lit(1)), SF)
+    assert {r.doc_id for r in left.collect()} == {r.doc_id for r in docs.collect() if re.search(r"[^\W\d_]", r.text or "")}
+    words = [f"w{i}" for i in range(60)]
+    copies = [(1, " ".join(words)), (2, " ".join([*words[:-1], "new"])), (3, "quite another text than that of the others"), (3, "quite another text than that of the others"), (None, "lost")]
+    frame = spark.createDataFrame([(i, t, None, "a", "x") for i, t in copies], docs.schema)
+    assert sorted(str(r.doc_id) for r in corpus_pipeline.one_of_each_group(spark, frame, SF).collect()) == ["1", "3", "None"]
+    item = read(spark, SF, "benchmark").where("length(text) > 60").first().text
+    leaks = spark.createDataFrame([(1, f"before that {item} and after", None, "a", "x"), (2, "a clean text about nothing", None, "a", "x")], docs.schema)
+    assert [r.doc_id for r in corpus_pipeline.without_benchmarks(spark, leaks, SF).collect()] == [2]
+    mixed = corpus_pipeline.mixed_by_source(spark, docs, SF)
+    assert mixed.columns == docs.columns and 0 < mixed.count() <= docs.count() and mixed.agg(F.max("copies")).first()[0] == 2
+
+
+def test_benchmark_items_with_a_third_of_their_words_changed(spark):
+    dice = np.random.default_rng(6)
+    items = [(r.item_id, r.text) for r in read(spark, SF, "benchmark").where("text is not null").collect()]
+    words = [w for r in read(spark, SF, "documents").limit(200).collect() for w in (r.text or "").split()]
+    docs = []
+    for number, (_, text) in enumerate(items):
+        changed = [w if dice.random() > 0.3 else str(dice.choice(words)) for w in text.split()]
+        docs.append((number, " ".join([*dice.choice(words, 40), *changed, *dice.choice(words, 40)])))
+    docs += [(10_000 + i, " ".join(dice.choice(words, 300))) for i in range(100)]
+    got = decontamination.benchmark_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in got.select("doc_id", "item_id").collect()}
+    assert sum((number, item) in found for number, (item, _) in enumerate(items)) >= 0.9 * len(items)
+    assert all(doc < 10_000 for doc, _ in found)
+
+
+def test_compound_names_do_not_decide_what_belongs_to_the_article():
+    long = "A sentence that is long enough to count as running text, with a comma, and then some more words."
+    page = f'<article><p class="market-share">{long}</p><div class="ad">Buy</div><section class="form-factor"><p>{long}</p></section></article><div class="ad">No</div>'
+    assert html_content.main_text(page, *html_content.potentials({})) == f"{long}\n{long}"
+
+
+def test_pages_without_an_article_element():
+    long = "A sentence that is long enough to count as running text, with a comma, and then some more words."
+    menu = '<ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul>'
+    page = f'<body><nav>{menu}</nav><div id="content"><h1>Title</h1><p>{long}</p><p>{long}</p></div><div class="sidebar"><p>{long}</p></div><footer>Imprint</footer></body>'
+    assert html_content.main_text(page, *html_content.potentials({})) == f"Title\n{long}\n{long}"

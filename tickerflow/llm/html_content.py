@@ -41,6 +41,7 @@ AGAINST = re.compile(
     r"sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])", re.I)
 FOR = re.compile(r"(?<![a-z])(?:article\w*|body|content|entry|main|post|story|text)(?![a-z])", re.I)
 
+
 #: Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "select", "canvas", "audio", "video"}
 KINDS = {"article": "article", "main": "article"}
@@ -57,6 +58,7 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 PRIOR = {
     ("article", 1): 200, ("frame", 0): 200, ("against", 0): 200, ("for", 1): 20, ("for", 0): 0.5,
     ("prose", 1): 3, ("prose", 0): 1, ("heading", 1): 3, ("heading", 0): 1, ("long", 1): 3, ("long", 0): 1, ("links", 0): 3, ("links", 1): 1,
+    ("doubt", 0): 2, ("doubt", 1): 1,
 }
 #: How far a feature's log-odds may go: what marks a part may decide alone, while boxes, lists and tables
 #: serve menus on some sites and articles on others, whatever the labelled pages hold.
@@ -67,6 +69,11 @@ CHANGE = (0.05, 0.1)
 EXCEPTION = 0.001
 
 
+def names_other_part(hints: str) -> bool:
+    """Whether a whole name, like "ad" or "cookie-notice", says so; that a part of "market-share" does is only a weak sign."""
+    return any(all(map(AGAINST.fullmatch, re.split("[-_]+", name))) for name in re.split("[\\s\"']+", hints))
+
+
 def parse(html: str) -> list[list]:
     """The page's nodes in page order: [parent index, features, text or None]."""
     nodes: list[list] = [[-1, ("box",), None]]
@@ -114,8 +121,10 @@ def parse(html: str) -> list[list]:
                 open_.pop(), names.pop()
             hints = " ".join(HINTS.findall(tag[3])) if tag[3] else ""
             features = ["box" if name == "header" and "article" in names else KINDS[name]]
-            if tag[3] and (AGAINST.search(hints) or HIDDEN.search(tag[3])):
+            if tag[3] and (names_other_part(hints) or HIDDEN.search(tag[3])):
                 features.append("against")
+            elif hints and AGAINST.search(hints):
+                features.append("doubt")
             elif hints and FOR.search(hints):
                 features.append("for")
             nodes.append([open_[-1], tuple(features), None])
