@@ -1,7 +1,7 @@
 """From raw documents to a training mix, stage by stage.
 
-Each stage gets the table that the one before it left and decides on it alone: documents without a
-recognisable language go, lines that many sites share stay in one document only, one document of each
+Each stage gets the table that the one before it left and decides on it alone: documents in no
+recognised language go, lines that many sites share stay in one document only, one document of each
 near-duplicate group stays, documents that hold benchmark passages go, and the rest is mixed by source.
 All stages but the last return the columns of ``documents``. Rows without a doc_id pass the filters.
 """
@@ -12,37 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm.decontamination import benchmark_passages
-from tickerflow.llm.language_mixture import UNKNOWN, identify_languages
+from tickerflow.llm.language_mixture import identify_languages
 from tickerflow.llm.line_dedup import remove_boilerplate
 from tickerflow.llm.minhash_dedup import near_duplicates
 from tickerflow.llm.source_mix import mix_sources
 from tickerflow.llm.tables import read, stored
 
 
+#: A text goes if chance explains it better by so much log-likelihood; a few odd words do not suffice.
+LEAST_FIT = -20
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which a language is found; null texts and those without letters have none.
+    """Documents in a mixture of the languages that the labelled ones teach.
 
-    If no text is labelled, no language can be told, and all texts with letters stay.
+    Texts that no such mixture explains better than chance go, and so do null texts and those without
+    letters. If no text is labelled, no language can be told, and all texts with letters stay.
     """
-    found = identify_languages(docs, docs.select("text", "lang")).where(F.col("lang_pred") == UNKNOWN)
-    letterless = ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.join(found.select(F.col("doc_id").alias("unknown")).distinct(), (F.col("doc_id") == F.col("unknown")) & letterless, "left_anti")
+    found = identify_languages(docs, docs.select("text", "lang"))
+    letters = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
+    return without(docs, found.where(F.col("fit") < LEAST_FIT)).where(letters | F.col("doc_id").isNull())
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines of other documents that many sites share; those left empty by it go."""
     left = remove_boilerplate(docs)
     kept = left.where((F.col("n_removed") == 0) | (F.trim("doc.text") != "")).select("doc.*")
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    sizes = {f.name: F.length("text").cast(f.dataType) for f in docs.schema if f.name == "n_chars"}
+    return kept.withColumns(sizes) if sizes else kept
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the lowest doc_id of each near-duplicate group."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """The document with the lowest doc_id of each near-duplicate group; of identical rows, one."""
+    found = stored(near_duplicates(docs).select("doc_id", "kept"))
+    left = without(docs, found.where("not kept"))
+    repeated = found.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null").select("doc_id")
+    again = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return without(left, repeated).union(again)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,7 +62,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix takes, with the number of copies it takes of each."""
-    return mix_sources(docs).where("copies > 0").select("doc.*", "copies")
+    return mix_sources(docs).where("copies > 0").select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "copies"], "copies")
 
 
 STAGES = [
