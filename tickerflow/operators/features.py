@@ -82,6 +82,13 @@ def multi_horizon_labels(df: DataFrame, horizons=(1, 5, 10), thresh: float = 0.0
     )
 
 
+def next_priced_returns(prices: DataFrame) -> DataFrame:
+    """(date, symbol, r): return from each priced row to the symbol's next one, closed days bridged."""
+    ahead = F.lead("adj_close").over(Window.partitionBy("symbol").orderBy("date"))
+    priced = prices.where("adj_close > 0").select("date", "symbol", (ahead / F.col("adj_close") - 1).alias("r"))
+    return priced.where("r is not null")
+
+
 def label_market_features(prices: DataFrame) -> DataFrame:
     """Adds ret_1d, ret_5d, ma_5d, ma_20d, vol_10d and the next-day target_label."""
     require_columns(prices, ["date", "symbol", PRICE])

@@ -113,6 +113,10 @@ class Chain:
     def filled(self) -> DataFrame:
         return dataset.fill_null_features(self.merged_labeled, self.feature_names)
 
+    def store_filled(self) -> None:
+        """Write the feature rows once, for jobs that read them several times."""
+        self.filled = storage.publish(self.filled, self.run_dir("feature_rows"))
+
     # ---- training ---------------------------------------------------------------------------
     @cached_property
     def symbols(self) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.functions.text import WHITESPACE_CLASS
-from tickerflow.operators import features, price_history, prices
+from tickerflow.operators import features, price_history, price_rebase, prices
 from tickerflow.plans.context import Chain
 from tickerflow.sources import quotes as quote_source
 from tickerflow.sources import storage
@@ -200,6 +200,13 @@ def upsert_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_history.read_history(spark, path)
 
 
+def rebase_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the price table with older adjusted closes brought to the level of later downloads."""
+    c = Chain(spark, tables_dir)
+    bars = prices.mapped_bars(c.table("quote_downloads"), c.table("ticker_map"))
+    return storage.publish(price_rebase.rebased_prices(bars), c.out_dir("rebased_prices"))
+
+
 def null_bar_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: closed-market bars, missing adjusted closes, zero prices and date span."""
     return prices.null_bar_audit(Chain(spark, tables_dir).prices)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerflow.operators import features, merge, signals, studies
+from tickerflow.operators import drift, features, merge, signals, studies
 from tickerflow.plans import training
 from tickerflow.plans.context import Chain
 from tickerflow.plans.market import DAILY_PRICES_SQL, LABELED_FEATURES_SQL, THRESHOLD_LABELS_SQL
@@ -52,6 +53,24 @@ SELECT model_version, side, CAST(t AS DECIMAL(3, 2)) AS threshold, count(*) FILT
 FROM x GROUP BY model_version, side, t
 """
 
+FEATURE_DRIFT_BY_MONTH_SQL = f"""
+WITH b AS (SELECT feature, value FROM (SELECT {', '.join(training.FEATURES)} FROM ({training.POSITIONED_SQL}) WHERE position < floor(n * 0.8))
+           UNPIVOT (value FOR feature IN ({', '.join(training.FEATURES)}))),
+o AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY value) AS i, count(*) OVER (PARTITION BY feature) AS n FROM b),
+q AS (SELECT feature, k, min(value) AS cut FROM o, range(1, 10) r(k) WHERE i * 10 >= k * n GROUP BY feature, k),
+c AS (SELECT feature, list(cut ORDER BY k) AS cuts FROM q GROUP BY feature),
+m AS (SELECT feature, CAST(date_trunc('month', date) AS DATE) AS month, value FROM ({training.FILL_NULL_FEATURES_SQL})
+      UNPIVOT (value FOR feature IN ({', '.join(training.FEATURES)}))),
+bb AS (SELECT feature, len(list_filter(cuts, lambda x: x < value)) AS bin, count(*) AS n FROM b JOIN c USING (feature) GROUP BY ALL),
+mb AS (SELECT feature, month, len(list_filter(cuts, lambda x: x < value)) AS bin, count(*) AS n FROM m JOIN c USING (feature) GROUP BY ALL),
+t AS (SELECT feature, month, sum(n) AS rows FROM mb GROUP BY ALL),
+s AS (SELECT t.feature, t.month, t.rows, greatest(0.0001, coalesce(mb.n, 0) / t.rows) AS m,
+        greatest(0.0001, coalesce(bb.n, 0) / (SELECT max(n) FROM o)) AS b
+      FROM t CROSS JOIN range(10) r(bin) LEFT JOIN mb ON mb.feature = t.feature AND mb.month = t.month AND mb.bin = r.bin
+      LEFT JOIN bb ON bb.feature = t.feature AND bb.bin = r.bin)
+SELECT feature, month, CAST(max(rows) AS BIGINT) AS rows, sum((m - b) * ln(m / b)) AS psi FROM s GROUP BY feature, month
+"""
+
 # ---- jobs -----------------------------------------------------------------------------------
 
 
@@ -83,3 +102,10 @@ def signal_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def per_symbol_holdout_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether hold-out rows rose as often as the model's up-probability says, per symbol."""
     return studies.calibration(training.holdout_predictions(spark, tables_dir))
+
+
+def feature_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's features have moved from the rows the model is trained on, to tell when to retrain."""
+    c = Chain(spark, tables_dir)
+    c.store_filled()
+    return drift.monthly_drift(c.positioned.where(F.col("position") < c.cut), c.filled, c.feature_names)

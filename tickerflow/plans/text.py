@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerflow.functions.text import WHITESPACE_CLASS
-from tickerflow.operators import merge, sentiment
+from tickerflow.operators import dataset, merge, rated_sentiment, sentiment, session_sentiment
+from tickerflow.operators.model import save_model
 from tickerflow.plans.context import Chain
 from tickerflow.plans.market import DAILY_PRICES_SQL
 from tickerflow.sources import storage
@@ -59,6 +61,18 @@ JOIN_DAILY_SENTIMENT_SQL = f"""
 SELECT p.*, d.vader_compound FROM ({DAILY_PRICES_SQL}) p LEFT JOIN ({DAILY_MEAN_SENTIMENT_SQL}) d USING (date)
 """
 
+# A headline belongs to a symbol's first session on or after the day it arrived.
+JOIN_SESSION_SENTIMENT_SQL = f"""
+WITH p AS ({DAILY_PRICES_SQL}),
+s AS (SELECT symbol, date, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS former FROM p
+      WHERE coalesce(open, high, low, close, adj_close, volume) IS NOT NULL),
+h AS (SELECT CAST(ingested_at AS DATE) AS day, count(*) AS n, sum(vader_compound) AS score
+      FROM headline_archive JOIN ({LEXICON_SENTIMENT_SQL}) USING (seq) GROUP BY day),
+j AS (SELECT s.symbol, s.date, sum(h.n) AS n, sum(h.score) AS score
+      FROM s JOIN h ON h.day <= s.date AND h.day > coalesce(s.former, DATE '0001-01-01') GROUP BY s.symbol, s.date)
+SELECT p.*, CAST(coalesce(j.n, 0) AS BIGINT) AS headlines, j.score / j.n AS vader_compound FROM p LEFT JOIN j USING (symbol, date)
+"""
+
 TENSION_CLEAN_SQL = """
 SELECT date,
   CASE WHEN isnan(strait_tension) THEN NULL ELSE strait_tension END AS strait_tension,
@@ -150,6 +164,34 @@ def join_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.join_daily(c.prices, daily).select(*merge.PRICE_TABLE_COLUMNS, "vader_compound")
 
 
+def join_session_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each price row with the sentiment of all headlines that arrived since the symbol's previous session."""
+    c = Chain(spark, tables_dir)
+    scored = sentiment.lexicon_sentiment(c.texts, c.lexicon, key="seq", carry=("ingested_at",))
+    days = c.table("quote_downloads").select("date")
+    return session_sentiment.join_session_sentiment(c.prices.select(*merge.PRICE_TABLE_COLUMNS), scored, days)
+
+
+def train_headline_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the three-class sentiment model on rated headlines and test it on those rated later.
+
+    Saves the model, and writes its report per class and the class of every archived headline. Returns the test titles.
+    """
+    c = Chain(spark, tables_dir)
+    titles = storage.stored(rated_sentiment.rated_titles(c.table("headline_ratings")))
+    cut = dataset.split_point(titles.count())
+    if cut == 0:
+        raise ValueError("no rated headlines to learn from")
+    model = rated_sentiment.fit_sentiment_model(titles.where(F.col("position") < cut))
+    save_model(spark, model, c.model_dir("headline_sentiment"))
+    tested = rated_sentiment.classify(model, titles.where(F.col("position") >= cut).drop("position"))
+    tested = storage.publish(tested, c.out_dir("headline_sentiment_test"))
+    storage.publish(rated_sentiment.class_report(tested), c.out_dir("headline_sentiment_report"))
+    classes = rated_sentiment.classify(model, c.texts.select("seq", "title")).select("seq", F.col("predicted").alias("sentiment"))
+    storage.publish(classes, c.out_dir("headline_classes"))
+    return tested
+
+
 def join_tension_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each price row with every tension column of its date (repeated dates repeat the row)."""
     c = Chain(spark, tables_dir)

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.session import sub_dir
 from tickerflow.sources.tables import exists
 
 BATCH_COL = "batch"
@@ -61,6 +62,13 @@ def read_batches(spark: SparkSession, path: str, schema=None, exclude: str | Non
     return df
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write an intermediate table into the shared work folder and read it back, which cuts the lineage."""
+    path = sub_dir(df.sparkSession, "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 PUBLISHED = "number long, version string"
 
 
