@@ -108,3 +108,22 @@ def test_vectors_of_any_magnitude(spark):
     rows = [(1, [1.0, 0.5]), (2, [1e-200, 1e-200]), (3, [1e200, 1e200]), (4, [2e200, 2.1e200]), (5, [-1e-310, 1e-310])]
     got = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (0, 1), 2: (2, 2), 3: (2, 2), 4: (2, 2), 5: (0, 5)}
+
+
+def test_vectors_visit_only_cells_with_near_neighbours():
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows, centres = unit(rng.normal(size=(3_000, 48))), unit(rng.normal(size=(30, 48)))
+    home = (rows @ centres.T).argmax(1)
+    # Copies moved towards their second centre, so that some lie across the border.
+    second = centres[np.argsort(rows[:600] @ centres.T, axis=1)[:, -2]]
+    moved = unit(rows[:600] + 0.2 * second)
+    moved_home = (moved @ centres.T).argmax(1)
+    near = rows @ moved.T >= 0.95
+    across = {(i, j) for i, j in np.argwhere(near).tolist() if home[i] != moved_home[j]}
+    there, back = (
+        set(zip(*(x.tolist() for x in embedding_dedup.cells_to_visit(a.astype(np.float16), own, b.astype(np.float16), other, centres, 0.95)), strict=True))
+        for a, own, b, other in ((rows, home, moved, moved_home), (moved, moved_home, rows, home)))
+    assert len(across) > 100
+    assert all((i, moved_home[j]) in there or (j, home[i]) in back for i, j in across)
+    assert len(there) <= 1.2 * len(across)

@@ -2,9 +2,13 @@
 
 Every vector belongs to the cell of its nearest centre and visits the cells just across a border. Two
 vectors at cosine t are at most sqrt(2 - 2t) apart, so if they belong to different cells, one of them
-lies within half that distance of the border between the cells. Visiting every cell whose border is
+lies within half that distance of the border between the cells. Looking into every cell whose border is
 that near therefore misses no pair, however the centres lie; centres may come from a sample.
 
+In many dimensions most borders are near, so vectors are first compared in half precision, large parts of
+the table at a time, and a vector then visits only the cells that hold one about as close as asked. What is
+sent between tasks so grows with the vectors and their neighbours, not with the number of cells.
+
 Identical vectors are merged first and counted, so a vector that a third of all rows share is compared
 once. Large cells are cut into blocks, and every two blocks are multiplied in a task of their own.
 
@@ -22,6 +26,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from tickerflow.llm.tables import read, stored
 from tickerflow.operators.components import connected_components
@@ -31,6 +36,11 @@ SAMPLE_SIZE = 20_000
 CELL_SIZE = 500
 MAX_CELLS = 1_000
 BLOCK_SIZE = 16_384
+#: Parts of the table that are compared in half precision: up to 8, so that tasks can share the work, and
+#: more only where a part would be larger than a task should hold.
+MIN_PART, MAX_PART = 16_384, 262_144
+#: More than half precision can change a cosine.
+ROUGH_ERROR = 0.002
 
 
 def fit_centres(vectors: DataFrame, n: int, length: int, seed: int = 5) -> np.ndarray:
@@ -53,27 +63,70 @@ def unit_rows(column: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def cells_of(rows: np.ndarray, centres: np.ndarray, cosine: float) -> list[np.ndarray]:
-    """For each unit vector the cell it belongs to, then the cells that it visits."""
-    scores = rows @ centres.T
-    home = scores.argmax(1)
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-    near = scores[np.arange(len(rows)), home][:, None] - scores <= math.sqrt(2 - 2 * cosine) / 2 * apart[home] + 1e-9
-    near[np.arange(len(rows)), home] = False
-    return [np.concatenate(([h], np.flatnonzero(x))) for h, x in zip(home, near, strict=True)]
-
+def _assign(centres: np.ndarray):
+    """Adds the cell that each vector belongs to, and its direction in half precision."""
 
-def _assign(centres: np.ndarray, cosine: float):
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 2_000):
                 part = batch.slice(start, 2_000)
-                cells = pa.array(cells_of(unit_rows(part.column("embedding")), centres, cosine), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, cells], [*part.schema.names, "cells"])
+                rows = unit_rows(part.column("embedding"))
+                home = pa.array((rows @ centres.T).argmax(1), pa.int32())
+                rough = pa.array([x.tobytes() for x in rows.astype(np.float16)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, home, rough], [*part.schema.names, "home", "rough"])
 
     return run
 
 
+def cells_to_visit(
+    rows: np.ndarray, home: np.ndarray, others: np.ndarray, other_home: np.ndarray, centres: np.ndarray, cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i, cell): row i lies near the border of another cell, in which one of the others is about as close as asked."""
+    order = np.argsort(other_home, kind="stable")
+    at = np.searchsorted(other_home[order], np.arange(len(centres) + 1))
+    centres = centres.astype(np.float32)
+    reach = math.sqrt(2 - 2 * cosine) / 2 * np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) + ROUGH_ERROR
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for start in range(0, len(rows), 8_192):
+        some, own = rows[start : start + 8_192].astype(np.float32), home[start : start + 8_192]
+        scores = some @ centres.T
+        near = scores[np.arange(len(some)), own][:, None] - scores <= reach[own]
+        near[np.arange(len(some)), own] = False
+        for cell in np.flatnonzero(near.any(0) & (np.diff(at) > 0)):
+            visitors = np.flatnonzero(near[:, cell])
+            close = np.zeros(len(visitors), bool)
+            for first in range(at[cell], at[cell + 1], 1_024):
+                residents = others[order[first : min(first + 1_024, at[cell + 1])]].astype(np.float32)
+                close |= (some[visitors] @ residents.T).max(1) >= cosine - ROUGH_ERROR
+            found.append((start + visitors[close], np.full(close.sum(), cell)))
+    i, cells = (np.concatenate(x) for x in zip(*found, strict=True))
+    return i, cells
+
+
+def _visits(centres, cosine: float):
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        rep, home, part = (table.column(c).to_numpy() for c in ("rep", "home", "part"))
+        rough = np.concatenate([np.frombuffer(b"".join(c.to_pylist()), np.float16) for c in table.column("rough").chunks]).reshape(len(rep), -1)
+        one, other = (np.flatnonzero(part == k.as_py()) for k in key)
+        out = []
+        for a, b in [(one, other), (other, one)][: 1 if key[0] == key[1] else 2]:
+            i, cells = cells_to_visit(rough[a], home[a], rough[b], home[b], centres.value, cosine)
+            out.append(pa.table({"rep": rep[a][i], "cell": cells.astype(np.int32)}))
+        return pa.concat_tables(out)
+
+    return run
+
+
+def find_visits(placed: DataFrame, n: int, centres: np.ndarray, cosine: float) -> DataFrame:
+    """The cells (rep, cell) that vectors (rep, home, rough) visit beside their own: those where they have near neighbours."""
+    parts = max(min(8, math.ceil(n / MIN_PART)), math.ceil(n / MAX_PART))
+    part = F.pmod(F.xxhash64("rep"), F.lit(parts)).cast("int")
+    dealt = placed.select("rep", "home", "rough", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("other"))
+    pairs = dealt.groupBy(F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    shared = placed.sparkSession.sparkContext.broadcast(centres)
+    return stored(pairs.applyInArrow(_visits(shared, cosine), "rep long, cell int").distinct())
+
+
 def linked_in_block(
     rows: np.ndarray, copies: np.ndarray, part: np.ndarray, cells: np.ndarray, at: np.ndarray, cell: int, cosine: float
 ) -> tuple[np.ndarray, list[tuple[int, int]]]:
@@ -137,12 +190,17 @@ def find_links(distinct: DataFrame, n: int, length: int, cosine: float) -> DataF
     """Links among n different vectors of one length (rep, n, embedding): rows (a, null, n_links) with the
     number of vectors that a is linked to, and rows (a, b, 0) that join groups."""
     centres = fit_centres(distinct, n, length)
+    kind = distinct.schema["embedding"].dataType.simpleString()
     placed = stored(distinct.select("rep", "n", "embedding").mapInArrow(
-        _assign(centres, cosine), "rep long, n long, embedding array<double>, cells array<int>"))
-    visits = placed.select("rep", F.explode("cells").alias("cell"))
-    parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("parts"))
+        _assign(centres), f"rep long, n long, embedding {kind}, home int, rough binary"))
+    visits = find_visits(placed, n, centres, cosine)
+    present = placed.select(F.col("home").alias("cell")).union(visits.select("cell"))
+    parts = present.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("parts"))
     parts = F.create_map(*[F.lit(x) for row in parts.collect() for x in (row.cell, row.parts)])
-    meet = placed.select("*", F.explode("cells").alias("cell")).withColumn("parts", parts[F.col("cell")])
+    away = visits.groupBy("rep").agg(F.collect_set("cell").alias("away"))
+    cells = F.concat(F.array("home"), F.coalesce("away", F.array().cast("array<int>"))).alias("cells")
+    met = placed.drop("rough").join(away, "rep", "left").select("rep", "n", "embedding", cells)
+    meet = met.select("*", F.explode("cells").alias("cell")).withColumn("parts", parts[F.col("cell")])
     meet = meet.withColumn("part", F.pmod(F.xxhash64("rep"), "parts").cast("int"))
     meet = meet.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "cell", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "rep", "n", "embedding", "cells")
@@ -157,7 +215,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).select(
+    # Single precision is kept as it is, in half the space; cosines are taken in double precision either way.
+    kind = "float" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "double"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>")).select(
         "vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
     keys = [F.xxhash64("embedding").alias("key_a"), F.xxhash64(F.lit(1), "embedding").alias("key_b")]
     keyed = rows.select("*", *keys)
