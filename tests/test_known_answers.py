@@ -59,6 +59,12 @@ def test_later_price_never_changes_earlier_features(spark):
     assert ra == rb
 
 
+def test_tokens_are_trimmed_only_where_they_end(spark):
+    texts = ["--a.b-- 'c' .. d", "\u3000e\u00a0--\u2003f--", "\u0130 x\u0130. y", "g", "", " -- ", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "s STRING").select(tokens("s")).collect()]
+    assert got == [["a.b", "c", "d"], ["e", "f"], ["i\u0307", "xi\u0307", "y"], ["g"], [], [], []]
+
+
 def test_text_functions(spark):
     # Made-up delivered values for the test: padded, tabbed, no-break spaces, junk.
     rows = [(" tsmc\t",), (" aaab　",), ("  ",), (None,), ("a b",)]
