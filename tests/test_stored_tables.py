@@ -79,3 +79,11 @@ def test_lexicon_lookup_does_not_depend_on_the_lexicons_size(spark):
     small = spark.createDataFrame([("good", 2.0, "word"), ("bad", -1.0, "word"), ("very", 0.3, "booster"), ("word7", 1.0, "word"), ("word7499", 1.0, "word")], "token string, valence double, kind string")
     large = small.union(spark.range(10, 7499).select(F.concat(F.lit("word"), "id"), F.lit(9.0), F.lit("word")))
     assert lexicon_sentiment(titles, small).collect() == lexicon_sentiment(titles, large).collect()
+
+
+def test_training_reads_feature_rows_that_were_worked_out_once(spark):
+    chain = Chain(spark, SF)
+    for rows in (chain.positioned, chain.filled, chain.symbols):
+        assert rows.count() > 0
+        assert all("/runs/" in path for path in rows.inputFiles())
+    assert chain.n_training == chain.positioned.count()
