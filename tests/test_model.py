@@ -72,3 +72,11 @@ def test_same_seed_same_forest(spark, planted):
     a = score(fit_forest(planted, ["signal_x", "noise"], SMALL, partitions=4), planted).orderBy("position").select("p_up").collect()
     b = score(fit_forest(planted, ["signal_x", "noise"], SMALL, partitions=4), planted).orderBy("position").select("p_up").collect()
     assert a == b
+
+
+def test_trees_do_not_carry_indicators_that_cannot_fill_a_leaf(spark, planted):
+    rare = planted.limit(40).withColumn("symbol", F.concat(F.lit("RARE"), F.col("position") % 20)).withColumn("position", F.col("position") + 600)
+    model = fit_forest(planted.union(rare), ["signal_x", "noise"], SMALL, partitions=4)
+    assert len(model_layout(model)[1]) == 23
+    assert model.stages[-1].numFeatures == 5
+    assert score(model, rare).where("p_up is null").count() == 0
