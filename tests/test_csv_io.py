@@ -5,6 +5,7 @@ import datetime as dt
 import os
 
 from tickerflow.session import work_dir
+from tickerflow.sources import csv_io
 from tickerflow.sources.csv_io import read_csv, write_csv
 
 
@@ -24,3 +25,13 @@ def test_round_trip_awkward_strings(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     write_csv(df.limit(2), path)
     assert read_csv(spark, path, df.schema).count() == 2
+
+
+def test_a_large_partition_is_written_as_several_files(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 100)
+    rows = spark.range(950).selectExpr("id", "concat('line ', id, '\n', id) AS text").coalesce(1)
+    path = os.path.join(work_dir(spark), "csv-tests", "several")
+    write_csv(rows, path)
+    back = read_csv(spark, path, rows.schema)
+    assert len(back.inputFiles()) == 10
+    assert sorted(back.collect()) == rows.collect()

@@ -15,6 +15,8 @@ from pyspark.sql.types import StringType, StructType
 DATE_FORMAT = "yyyy-MM-dd"
 # Marker a quoted empty field is read as, before it is turned back into ''.
 _EMPTY_MARKER = "\u0000empty\u0000"
+#: Fields may hold line breaks, so a file is read by one task; a writer starts a new one after so many rows.
+ROWS_PER_FILE = 500_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _COMMON = {
@@ -32,6 +34,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .options(**_COMMON)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("emptyValue", '""')
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
