@@ -6,9 +6,11 @@ import os
 import random
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tickerflow.operators import model as model_code
+from tickerflow.operators.forest import _trees
 from tickerflow.operators.model import ForestSettings, fit_forest, load_model, model_layout, save_model, score
 from tickerflow.session import work_dir
 
@@ -80,3 +82,19 @@ def test_trees_do_not_carry_indicators_that_cannot_fill_a_leaf(spark, planted):
     assert len(model_layout(model)[1]) == 23
     assert model.stages[-1].numFeatures == 5
     assert score(model, rare).where("p_up is null").count() == 0
+
+
+def test_scores_are_the_votes_of_the_forest_and_questions_for_other_symbols_take_one_step(spark):
+    rng = random.Random(3)
+    # Symbols whose labels lean to one side, so that trees ask for one after the other.
+    rows = [(f"S{i % 40}", rng.uniform(-1, 1), float(rng.random() < (i % 40) / 40), i) for i in range(2000)]
+    data = spark.createDataFrame(rows, "symbol STRING, signal_x DOUBLE, label DOUBLE, position LONG")
+    model = fit_forest(data, ["signal_x"], ForestSettings(n_trees=12, min_leaf=3), partitions=4)
+    odd = spark.createDataFrame([("NEW", 0.1, 0.0, 2000), (None, -0.1, 0.0, 2001), ("S1", float("nan"), 0.0, 2002)], data.schema)
+    rows = data.union(odd)
+    votes = model.transform(rows).select("position", "prediction", F.get(vector_to_array("probability"), 1).alias("p_up"))
+    assert score(model, rows).select(votes.columns).orderBy("position").collect() == votes.orderBy("position").collect()
+    slicer, forest = model.stages[3:]
+    trees = _trees(forest, tuple(slicer.getIndices()), 1, 41)
+    assert any(len(set(tree.asked // 41)) < len(tree.asked) for tree in trees)
+    assert all((tree.feature[tree.after_run] <= 0).all() for tree in trees)
