@@ -1,9 +1,11 @@
 """Physical plan checks: filters reach the scan, windows share one exchange, no Python UDF runs."""
 
 import contextlib
+import datetime as dt
 import io
 
 from tests.compare import data_dir
+from tickerflow.operators.prices import price_state
 from tickerflow.plans import market, news, text
 from tickerflow.plans.context import Chain
 
@@ -38,3 +40,14 @@ def test_lexicon_scoring_moves_no_headlines(spark):
     assert "EvalPython" not in p
     assert "Exchange" not in p.split("Subqueries")[0]
     assert p.count("headline_archive.parquet") == 1
+
+
+def test_merging_bars_into_a_history_deals_both_out_once(spark):
+    bar = "ticker STRING, download_id LONG, downloaded_at TIMESTAMP, adj_close DOUBLE, close DOUBLE, open DOUBLE, high DOUBLE, low DOUBLE, volume LONG"
+    at = dt.datetime(2024, 1, 2)
+    day = [("A", at.date(), "a", i, at + dt.timedelta(days=i), float(i), 1.0, 1.0, 1.0, 1.0, 1) for i in (1, 2, 2, 3)]
+    older, newer = (spark.createDataFrame(rows, f"symbol STRING, date DATE, {bar}") for rows in (day[1:], day[:2]))
+    merged = price_state(newer, price_state(older).localCheckpoint())
+    assert plan(merged, "simple").count("Exchange hashpartitioning") == 1
+    row = merged.first()
+    assert (row.last.adj_close, row.first.adj_close, sorted(row.ids)) == (3.0, 1.0, [1, 2, 3])
