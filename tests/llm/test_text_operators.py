@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -63,6 +64,23 @@ def test_model_knows_pairs_of_rare_words_of_a_large_table(spark):
     assert scores[1] > scores[2] + 1
 
 
+def test_model_of_many_chunks_and_blocks_never_passes_through_one_process(spark, monkeypatch):
+    def scores():
+        return {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in language_model.language_model_scores(spark, SF).collect()}
+
+    def refuse(*_):
+        raise AssertionError("the filter grows with the texts")
+
+    monkeypatch.setattr(SparkContext, "broadcast", refuse)
+    whole = scores()
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 2**14)
+    monkeypatch.setattr(language_model, "BLOCK_TEXT_BYTES", 2**15)
+    parts = scores()
+    assert parts.keys() == whole.keys()
+    # Only the filter's rare false hits may differ.
+    assert all(parts[i][:2] == whole[i][:2] and math.isclose(parts[i][2], whole[i][2]) and math.isclose(parts[i][3], whole[i][3], rel_tol=0.02) for i in whole)
+
+
 def test_filter_of_many_blocks_holds_every_count(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BITS", 2**12)
     grams = language_model.mix(np.arange(1, 3001, dtype=np.uint64))

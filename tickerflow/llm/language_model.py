@@ -4,12 +4,13 @@ Counts are quantised in steps by a factor of 2 ** 0.5. The filter holds an n-gra
 its count has reached, so asking for one step after another until the first miss returns the count's size.
 
 Every n-gram is kept, however rare, so the filter grows with the corpus. It is split by hash into blocks of
-bounded size. Each is built in a task of its own and sent to every worker, which looks up the distinct n-grams
-of a million tokens at a time in one block after another and holds a single block in memory.
+bounded size, and texts are dealt out to chunks of bounded size. A chunk asks each block once for the n-grams that
+fall into it, and says how often its training texts hold them. The task of a block adds these counts up, builds the
+block and answers from it; the answers return to the texts. So all of it moves by shuffles, each n-gram once for each
+chunk that it occurs in, and no worker holds more than a block or a chunk.
 
-A second, plain score beside the model's is the unigram probability with one added to every count.
-It needs the exact counts of all words: those of common words, a million at most, go to every worker, and the
-others are joined by word.
+A second, plain score beside the model's is the unigram probability with one added to every count. Its exact
+counts come with the answers for words.
 
 Tokens are words with A-Z lower-cased, and one end after each text. Null texts are empty and consist of
 their end. Rows without a doc_id are scored but never learned from, repeated rows count each. Other
@@ -24,27 +25,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm.tables import read, stored
-from tickerflow.llm.textarrays import U64, as_long, blocks, mix, word_hashes
+from tickerflow.llm.textarrays import U64, as_long, blocks, mix, per_text, word_hashes
 
 END = U64(0x5DEECE66D)
-#: Words of at least this share have their exact counts sent to every worker: a million at most.
-COMMON_SHARE = 2**-20
 BITS_PER_ENTRY = 12
 PROBES = 6
-#: Size of a block of the filter; a filter of one block may be smaller.
+#: Size of a block of a filter that is built from a table of n-grams; a filter of one block may be smaller.
 BLOCK_BITS = 2**24
 STEP = 2**0.5
 #: Weight of the pair's own frequency in a token's probability; the rest is the single word's.
 PAIR_WEIGHT = 0.1
 COUNT_TOKENS = 500_000
-#: Tokens that a worker looks up at a time, at about 50 bytes each; each time it reads the whole filter.
-LOOK_UP_TOKENS = 1_000_000
-PART_TOKENS = 1 << 16
+#: Text of a chunk, and the text whose n-grams fill a block; an n-gram takes about 50 bytes of a task's memory.
+CHUNK_BYTES = 1 << 23
+BLOCK_TEXT_BYTES = 1 << 24
 #: Text that is cut into words at a time.
 TEXT_BYTES = 1 << 18
 
@@ -70,22 +68,17 @@ def _counted(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     return in_parts(pa.RecordBatch.from_arrays([pa.array(as_long(gram)), pa.array(n)], ["gram", "n"]))
 
 
-def _count(pairs: bool):
-    """Counts of words, or of pairs of neighbouring words."""
-
-    def run(batches):
-        parts, size = [], 0
-        for batch in blocks(batches, limit=TEXT_BYTES):
-            grams, _ = tokens(batch.column("text"))
-            parts.append(pair(np.roll(grams, 1), grams) if pairs else grams)
-            size += len(grams)
-            if size >= COUNT_TOKENS:
-                yield from _counted(parts)
-                parts, size = [], 0
-        if parts:
+def _count_words(batches):
+    parts, size = [], 0
+    for batch in blocks(batches, limit=TEXT_BYTES):
+        words, _ = tokens(batch.column("text"))
+        parts.append(words)
+        size += len(words)
+        if size >= COUNT_TOKENS:
             yield from _counted(parts)
-
-    return run
+            parts, size = [], 0
+    if parts:
+        yield from _counted(parts)
 
 
 def places(grams: np.ndarray, step: int, probe: int, size: int) -> np.ndarray:
@@ -94,35 +87,15 @@ def places(grams: np.ndarray, step: int, probe: int, size: int) -> np.ndarray:
     return ((base + U64(probe) * ((base >> U64(32)) | U64(1))) & U64(size - 1)).astype(np.int64)
 
 
-def _build(size: int):
-    """Packed blocks of so many bits from rows (block, gram, top) that are sorted by block."""
-
-    def packed(block: int, bits: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["block", "bits"])
-
-    def run(batches):
-        current, bits = None, np.zeros(size, bool)
-        for batch in batches:
-            block, grams, top = (batch.column(c).to_numpy() for c in ("block", "gram", "top"))
-            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
-            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                if start == end:
-                    continue
-                if block[start] != current:
-                    if current is not None:
-                        yield packed(current, bits)
-                        bits[:] = False
-                    current = block[start]
-                some, last = grams[start:end].view(U64), top[start:end]
-                for step in range(last.max() + 1):
-                    some, last = some[last >= step], last[last >= step]
-                    for probe in range(PROBES):
-                        bits[places(some, step, probe, size)] = True
-        if current is not None:
-            yield packed(current, bits)
-
-    return run
+def filter_block(grams: np.ndarray, top: np.ndarray, size: int | None = None) -> np.ndarray:
+    """The packed bits of a block that holds n-grams up to the last step that each has reached."""
+    size = size or max(8, 1 << math.ceil(math.log2(BITS_PER_ENTRY * int((top + 1).sum()) or 1)))
+    bits = np.zeros(size, bool)
+    for step in range(int(top.max(initial=-1)) + 1):
+        grams, top = grams[top >= step], top[top >= step]
+        for probe in range(PROBES):
+            bits[places(grams, step, probe, size)] = True
+    return np.packbits(bits, bitorder="little")
 
 
 def steps_reached(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -137,46 +110,49 @@ def steps_reached(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def _loaded(block: Broadcast) -> np.ndarray:
-    """A block's bits, read anew each time: ``Broadcast.value`` would keep all blocks in the worker's memory."""
-    return np.frombuffer(block.load_from_path(block._path) if hasattr(block, "_path") else block.value, np.uint8)
+def block_edges(grams: np.ndarray, size: int) -> np.ndarray:
+    """Where each of ``size`` blocks begins and ends among sorted n-grams."""
+    return np.searchsorted((grams >> U64(32)) * U64(size) >> U64(32), np.arange(size + 1, dtype=U64))
 
 
 @dataclass
 class CountFilter:
     """A Bloom filter of (n-gram, step) entries, in blocks that each hold a range of hashes."""
 
-    blocks: dict[int, Broadcast]
+    blocks: dict[int, np.ndarray]
     size: int
 
     def steps(self, *grams: np.ndarray) -> list[np.ndarray]:
-        """The number of steps that each n-gram has reached for sure, for sorted arrays of them; each block is read once."""
-        edges = [np.searchsorted((x >> U64(32)) * U64(self.size) >> U64(32), np.arange(self.size + 1, dtype=U64)) for x in grams]
+        """The number of steps that each n-gram has reached for sure, for sorted arrays of them."""
         reached = [np.zeros(len(x), np.uint8) for x in grams]
-        for i, block in self.blocks.items():
-            bits = _loaded(block)
-            for own, out, at in zip(grams, reached, edges, strict=True):
+        for own, out in zip(grams, reached, strict=True):
+            at = block_edges(own, self.size)
+            for i, bits in self.blocks.items():
                 out[at[i] : at[i + 1]] = steps_reached(bits, own[at[i] : at[i + 1]])
         return reached
 
 
 def build_filter(ngrams: DataFrame) -> CountFilter:
-    """The filter of a stored table of n-grams and the last step that each has reached (gram, top)."""
-    bits = BITS_PER_ENTRY * (ngrams.agg(F.sum(F.col("top") + 1)).first()[0] or 1)
+    """The filter of a table of n-grams and the last step that each has reached (gram, top), for use in one process,
+    which has to hold the table."""
+    table = ngrams.select("gram", "top").toArrow()
+    grams, top = table.column("gram").to_numpy().view(U64), table.column("top").to_numpy()
+    order = np.argsort(grams)
+    grams, top = grams[order], top[order]
+    bits = BITS_PER_ENTRY * int((top + 1).sum()) or 1
     size = math.ceil(bits / BLOCK_BITS)
-    block = F.shiftrightunsigned(F.shiftrightunsigned("gram", 32) * F.lit(size), 32).cast("int")
-    dealt = ngrams.withColumn("block", block).repartition("block").sortWithinPartitions("block")
-    built = stored(dealt.mapInArrow(_build(1 << math.ceil(math.log2(bits / size))), "block int, bits binary"))
-    context = ngrams.sparkSession.sparkContext
-    return CountFilter({row.block: context.broadcast(bytes(row.bits)) for row in built.toLocalIterator()}, size)
+    at, each = block_edges(grams, size), max(8, 1 << math.ceil(math.log2(bits / size)))
+    return CountFilter({i: filter_block(grams[at[i] : at[i + 1]], top[at[i] : at[i + 1]], each) for i in range(size)}, size)
+
+
+def counts_of_steps(steps: np.ndarray) -> np.ndarray:
+    return np.where(steps > 0, STEP ** (steps - 1.0), 0.0)
 
 
 @dataclass
 class Model:
-    """What every worker needs to score a text, besides the filter."""
+    """What the words of the training texts add up to."""
 
-    common: np.ndarray
-    common_counts: np.ndarray
     tokens: int
     types: int
     #: Probability of a word for each count that the filter tells, and of a word that it lacks.
@@ -184,118 +160,142 @@ class Model:
     unseen: float
 
 
-def train(texts: DataFrame) -> tuple[Model, CountFilter, DataFrame]:
-    """The model of a table (text), its filter, and all words' exact counts (gram, n)."""
-    counts = stored(texts.mapInArrow(_count(pairs=False), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).first()
+def last_step(n: Column) -> Column:
+    return F.floor(F.log(n) / math.log(STEP) + 1e-9)
+
+
+def train(texts: DataFrame) -> Model:
+    """The totals of a table (text)."""
+    counts = texts.mapInArrow(_count_words, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("types"), F.sum(F.pow(F.lit(STEP), last_step(F.col("n")))).alias("told")).first()
     n_tokens, types = total.tokens or 0, total.types
-    common = counts.where(F.col("n") >= n_tokens * COMMON_SHARE).toArrow()
-    order = np.argsort(common.column("gram").to_numpy().view(U64))
-    common_words, common_counts = common.column("gram").to_numpy().view(U64)[order], common.column("n").to_numpy()[order]
-    pairs = texts.mapInArrow(_count(pairs=True), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = F.floor(F.log("n") / math.log(STEP) + 1e-9).cast("int")
-    ngrams = stored(counts.union(pairs).select("gram", top.alias("top")))
-    told = counts.agg(F.sum(F.pow(F.lit(STEP), top))).first()[0] or 1.0
     everything = n_tokens + types + 1
-    model = Model(common_words, common_counts, n_tokens, types, (n_tokens + types) / told / everything, 1 / everything)
-    return model, build_filter(ngrams), counts
+    return Model(n_tokens, types, (n_tokens + types) / (total.told or 1.0) / everything, 1 / everything)
 
 
-def counts_of_steps(steps: np.ndarray) -> np.ndarray:
-    return np.where(steps > 0, STEP ** (steps - 1.0), 0.0)
+def packed(counts: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
 
 
-class Scorer:
-    """What a model says about the tokens of some texts. Distinct words and pairs are looked up once."""
-
-    def __init__(self, model: Model, ngrams: CountFilter, grams: np.ndarray):
-        self.model, self.grams = model, grams
-        self.words = np.unique(grams)
-        # The first token is taken to follow an end, as the last one is an end.
-        self.pairs = np.unique(pair(np.roll(grams, 1), grams))
-        self.word_steps, self.pair_steps = ngrams.steps(self.words, self.pairs)
-        place = np.minimum(np.searchsorted(model.common, self.words), max(0, len(model.common) - 1))
-        known = model.common[place] == self.words if len(model.common) else np.zeros(len(self.words), bool)
-        self.exact = np.where(known, model.common_counts[place] if len(model.common) else 0, 0)
-
-    def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Exact counts of common words, 0 for others, and log-probabilities, for stretches of tokens."""
-        before, seen = self.grams[-1:], 0.0
-        for start in range(0, len(self.grams), PART_TOKENS):
-            some = self.grams[start : start + PART_TOKENS]
-            word = np.searchsorted(self.words, some)
-            counts = counts_of_steps(self.word_steps[word])
-            if not start:
-                seen = counts_of_steps(self.word_steps[np.searchsorted(self.words, before)])[0]
-            both = counts_of_steps(self.pair_steps[np.searchsorted(self.pairs, pair(np.concatenate((before, some[:-1])), some))])
-            history = np.concatenate(([seen], counts[:-1]))
-            single = np.where(counts > 0, counts * self.model.unit, self.model.unseen)
-            # The history may have occurred up to a step more often than the filter tells.
-            after = np.minimum(both, history) / np.maximum(history * STEP, 1e-9)
-            yield self.exact[word], np.log10((1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * after)
-            before, seen = some[-1:], counts[-1]
-
-
-def _chunks(batches):
-    """The doc_ids, tokens and offsets of texts that hold about ``LOOK_UP_TOKENS`` together."""
-    ids, parts, ends, size = [], [], [np.zeros(1, np.int64)], 0
-    for batch in blocks(batches, limit=TEXT_BYTES):
-        grams, at = tokens(batch.column("text"))
-        ids.append(batch.column("doc_id"))
-        parts.append(grams)
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // n}" if n else "u1").astype(np.int64)
+
+
+def _grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's words and its pairs of neighbouring words, token by token, and the texts' n + 1 offsets."""
+    parts, ends, size = [], [np.zeros(1, np.int64)], 0
+    for batch in blocks(texts.to_batches(), limit=TEXT_BYTES):
+        words, at = tokens(batch.column("text"))
+        parts.append(words)
         ends.append(size + at[1:])
-        size += len(grams)
-        if size >= LOOK_UP_TOKENS:
-            yield pa.concat_arrays(ids), np.concatenate(parts), np.concatenate(ends)
-            ids, parts, ends, size = [], [], [np.zeros(1, np.int64)], 0
-    if parts:
-        yield pa.concat_arrays(ids), np.concatenate(parts), np.concatenate(ends)
-
-
-def _score(shared, ngrams: CountFilter):
-    def run(batches):
-        model, row = shared.value, TaskContext.get().partitionId() << 40
-        for ids, grams, at in _chunks(batches):
-            known, sums, done = np.zeros(len(grams), bool), np.zeros((3, len(ids))), 0
-            for exact, score in Scorer(model, ngrams, grams).parts():
-                text = np.searchsorted(at, np.arange(done, done + len(exact)), "right") - 1
-                known[done : done + len(exact)] = exact > 0
-                for total, values in zip(sums, (exact > 0, np.log10(exact + 1.0), score), strict=True):
-                    total[text[0] : text[-1] + 1] += np.bincount(text - text[0], values)
-                done += len(exact)
-            others = grams[~known]
-            rare_at = at - np.concatenate(([0], np.cumsum(sums[0].astype(np.int64))))
-            yield from in_parts(pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(ids))), ids, pa.array(np.diff(at)),
-                 pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
-                 pa.ListArray.from_arrays(pa.array(rare_at.astype(np.int32)), pa.array(as_long(others)))],
-                ["row", "doc_id", "n_tokens", "n_common", "common_score", "score", "others"]), 2_000)
-            row += len(ids)
+        size += len(words)
+    words = np.concatenate(parts)
+    # The first token is taken to follow an end, as the last one is an end.
+    return words, pair(np.roll(words, 1), words), np.concatenate(ends)
+
+
+ASKED = "block int, chunk long, pairs boolean, grams binary, counts binary"
+ANSWERS = "chunk long, block int, pairs boolean, steps binary, counts binary"
+
+
+def _ask(size: int):
+    """A chunk's distinct n-grams for each of ``size`` blocks, and how often its training texts hold them."""
+
+    def run(texts: pa.Table) -> pa.Table:
+        *both, at = _grams(texts)
+        learned = np.repeat(texts.column("learned").to_numpy(), np.diff(at))
+        chunk, rows = texts.column("chunk")[0].as_py(), []
+        for pairs, all_grams in enumerate(both):
+            grams, place = np.unique(all_grams, return_inverse=True)
+            counts, edges = np.bincount(place[learned], minlength=len(grams)), block_edges(grams, size)
+            rows += [(block, chunk, bool(pairs), grams[a:b].tobytes(), packed(counts[a:b]))
+                     for block, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
+        types = (pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.binary())
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)],
+                        ["block", "chunk", "pairs", "grams", "counts"])
 
     return run
 
 
+def _answer(asked: pa.Table) -> pa.Table:
+    """Builds a block from the counts of all chunks and looks up in it what those with texts to score ask for."""
+    grams = [np.frombuffer(x.as_buffer(), U64) for x in asked.column("grams")]
+    counts = np.concatenate([unpacked(x.as_buffer(), len(own)) for x, own in zip(asked.column("counts"), grams, strict=True)])
+    ends = np.cumsum([len(own) for own in grams])
+    known, place = np.unique(np.concatenate(grams), return_inverse=True)
+    totals = np.bincount(place, counts, len(known)).astype(np.int64)
+    seen = totals > 0
+    top = np.floor(np.log(totals[seen]) / math.log(STEP) + 1e-9).astype(np.int64)
+    steps = steps_reached(filter_block(known[seen], top), known).astype(np.uint8)
+    rows = asked.select(["chunk", "block", "pairs"])
+    own = [place[end - len(x) : end] for x, end in zip(grams, ends, strict=True)]
+    scored = rows.column("chunk").to_numpy() >= 0
+    return rows.append_column("steps", pa.array([steps[x].tobytes() if s else b"" for x, s in zip(own, scored, strict=True)], pa.binary())).append_column(
+        "counts", pa.array([packed(totals[x]) if s and not p.as_py() else b"" for x, s, p in zip(own, scored, rows.column("pairs"), strict=True)], pa.binary())
+    ).filter(pa.array(scored))
+
+
+def _score(model: Model):
+    """Scores a chunk's texts with the answers to what it asked."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+    all_types, unit, unseen = math.log10(model.tokens + model.types + 1), model.unit, model.unseen
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        if not answers.num_rows:
+            return schema.empty_table()
+        words, pairs, at = _grams(texts)
+        answers = answers.sort_by("block")
+        of_pairs = answers.column("pairs").to_numpy()
+        steps = [np.frombuffer(x.as_buffer(), np.uint8) for x in answers.column("steps")]
+        exact = [unpacked(x.as_buffer(), len(own)) for x, own, p in zip(answers.column("counts"), steps, of_pairs, strict=True) if not p]
+        word, both = (np.unique(x, return_inverse=True)[1] for x in (words, pairs))
+        counts = counts_of_steps(np.concatenate([x for x, p in zip(steps, of_pairs, strict=True) if not p]))[word]
+        together = counts_of_steps(np.concatenate([x for x, p in zip(steps, of_pairs, strict=True) if p]))[both]
+        exact, history = np.concatenate(exact)[word], np.roll(counts, 1)
+        single = np.where(counts > 0, counts * unit, unseen)
+        # The history may have occurred up to a step more often than the filter tells.
+        after = np.minimum(together, history) / np.maximum(history * STEP, 1e-9)
+        score = np.log10((1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * after)
+        known, base, score = (per_text(np.add, x, at) for x in ((exact > 0).astype(np.int64), np.log10(exact + 1.0) - all_types, score))
+        return pa.table([texts.column("doc_id"), np.diff(at), known, base, score], schema=schema)
+
+    return run
+
+
+def _scores(texts: DataFrame, model: Model, size: int) -> DataFrame:
+    """Scores a table (doc_id, text, learned, chunk); chunks below 0 only teach the model."""
+    blocks_of_filter = math.ceil(size / BLOCK_TEXT_BYTES) or 1
+    answers = texts.groupBy("chunk").applyInArrow(_ask(blocks_of_filter), ASKED).groupBy("block").applyInArrow(_answer, ANSWERS)
+    scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _score(model), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return stored(scored).select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def text_size(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+
+
+def chunk_of(size: int) -> Column:
+    """The chunk of a document. It follows from the row alone, so that a row read again belongs to the same one."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / CHUNK_BYTES) or 1))
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Scores documents (doc_id, text) with a model of other texts (text): (doc_id, n_tokens, n_known,
     train_tokens, base_score, score), scores being log10 probabilities of whole texts."""
-    model, ngrams, counts = train(training)
-    scored = stored(docs.select("doc_id", "text").mapInArrow(
-        _score(docs.sparkSession.sparkContext.broadcast(model), ngrams),
-        "row long, doc_id long, n_tokens long, n_common long, common_score double, score double, others array<long>"))
-    others = (
-        scored.select("row", F.explode("others").alias("gram")).join(counts, "gram")
-        .groupBy("row").agg(F.count("*").alias("n_others"), F.sum(F.log10(F.col("n") + 1.0)).alias("other_score"))
-    )
-    all_types = math.log10(model.tokens + model.types + 1)
-    return scored.drop("others").join(others, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_others", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("other_score", F.lit(0.0)) - F.col("n_tokens") * all_types).alias("base_score"), "score")
+    size, taught = text_size(docs), text_size(training)
+    own = docs.select("doc_id", "text", F.lit(False).alias("learned"), chunk_of(size).alias("chunk"))
+    chunk = -1 - F.pmod(F.monotonically_increasing_id(), F.lit(math.ceil(taught / CHUNK_BYTES) or 1))
+    others = training.select(F.lit(None).cast("long").alias("doc_id"), "text", F.lit(True).alias("learned"), chunk.alias("chunk"))
+    return _scores(own.union(others), train(training), size + taught)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores all documents; those held out by a checksum of their doc_id teach the model nothing."""
     docs = read(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    scores = score_texts(docs, docs.where(~held_out).select("text"))
+    size = text_size(docs)
+    texts = docs.select("doc_id", "text", F.coalesce(~held_out, F.lit(False)).alias("learned"), chunk_of(size).alias("chunk"))
+    scores = _scores(texts, train(docs.where(~held_out).select("text")), size)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scores.columns[1:])
