@@ -49,10 +49,15 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the lowest doc_id of each near-duplicate group; of identical rows, one."""
     found = stored(near_duplicates(docs).select("doc_id", "kept"))
-    left = without(docs, found.where("not kept"))
-    repeated = found.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null").select("doc_id")
-    again = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return without(left, repeated).union(again)
+    rejected = found.where("not kept").select("doc_id")
+    repeated = stored(
+        found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
+        .where("rows > 1 and doc_id is not null").select("doc_id", "kept"))
+    # Each join moves all texts, so the second is left out where no doc_id is repeated.
+    if repeated.isEmpty():
+        return without(docs, rejected)
+    again = docs.join(repeated.where("kept"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return without(docs, rejected.union(repeated.select("doc_id"))).union(again)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

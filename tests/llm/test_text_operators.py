@@ -95,6 +95,18 @@ def test_filter_of_many_blocks_holds_every_count(spark, monkeypatch):
     assert (got[:3000] >= 2 ** (top / 2) - 1e-9).all() and (got[:3000] > 2 ** (top / 2) + 1e-9).mean() < 0.05 and (got[3000:] > 0).mean() < 0.05
 
 
+def test_texts_with_ids_of_their_own_are_joined_once_to_drop_near_duplicates(spark):
+    left = corpus_pipeline.one_of_each_group(spark, read(spark, SF, "documents"), SF)
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_repeated_ids_leave_one_of_identical_rows_and_no_group_that_was_dropped(spark):
+    a, b = ("one two three four five six seven", "eight nine ten eleven twelve thirteen")
+    rows = [(1, a), (2, a), (2, b), (3, b), (3, b), (4, "another text"), (4, "a second text"), (4, "another text"), (None, a), (None, a)]
+    left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), SF).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, a), (4, "another text"), (4, "a second text"), (None, a), (None, a)])
+
+
 def test_trie_finds_the_best_segmentation():
     scores = {b"a": -3.0, b"b": -3.0, b"ab": -4.0, b"aba": -4.5, b"ba": -5.0, b"c": -1.0}
     words = [bytes(w) for n in range(1, 6) for w in itertools.product(b"abc", repeat=n)]
