@@ -3,7 +3,9 @@
 import datetime as dt
 import math
 
-from tickerflow.operators import studies
+from pyspark.sql import functions as F
+
+from tickerflow.operators import dataset, drift, studies
 
 D0 = dt.date(2024, 3, 1)
 
@@ -51,3 +53,22 @@ def test_calibration_bounds_belong_to_the_upper_tenth(spark):
     rows = [("A", 0.4, 1.0), ("A", 0.39999, 0.0), ("A", 1.0, 1.0), ("A", 0.95, 0.0), ("A", 0.0, 0.0)]
     out = studies.calibration(spark.createDataFrame(rows, "symbol STRING, p_up DOUBLE, label DOUBLE")).collect()
     assert {r.decile: (r.rows, r.rose, r.rose_share) for r in out} == {4: (1, 1, 1.0), 3: (1, 0, 0.0), 9: (2, 1, 0.5), 0: (1, 0, 0.0)}
+
+
+def test_quantile_cuts_are_exact(spark):
+    values = [0.0] * 700 + [float(i * 7919 % 1000) for i in range(1000)] + [-1.5] * 3
+    rows = [("many_zeros", v) for v in values] + [("few", v) for v in (3.0, 1.0, 2.0)]
+    got = {r.feature: r.cuts for r in drift.quantile_cuts(spark.createDataFrame(rows, "feature string, value double")).collect()}
+    ranked = sorted(values)
+    assert got["many_zeros"] == [ranked[-(-k * len(ranked) // 10) - 1] for k in range(1, 10)]
+    assert got["few"] == [1.0] * 3 + [2.0] * 3 + [3.0] * 3
+
+
+def test_earliest_rows_are_those_with_the_lowest_positions(spark):
+    rows = [(None, "A", 0)] + [(f"2024-01-0{1 + i % 4}", "AB"[i % 2], i * 7 % 5) for i in range(20)]
+    df = spark.createDataFrame(rows, "date string, symbol string, x int")
+    numbered = dataset.with_positions(df)
+    for n in (0, 1, 6, 8, 11, 21, 30):
+        want = numbered.where(F.col("position") < n).drop("position")
+        got = dataset.earliest_rows(df, n)
+        assert sorted(map(tuple, got.collect())) == sorted((r.date, r.symbol, r.x) for r in want.collect()), n

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.sources import storage
+
 BINS = 10
 LEAST_SHARE = 0.0001
-#: Ranges that a feature's values are divided into while its exact quantiles are sought.
-RANGES = 100
+#: Approximate quantiles are off by at most one in so many rows.
+ACCURACY = 10_000
 
 
 def _long(rows: DataFrame, features, *keys) -> DataFrame:
@@ -16,28 +18,29 @@ def _long(rows: DataFrame, features, *keys) -> DataFrame:
     return rows.select(*keys, F.inline(values))
 
 
-def _below(bounds: Column | str, value: str = "value") -> Column:
-    """How many bounds lie below the value."""
-    return F.size(F.filter(bounds, lambda bound: bound < F.col(value)))
+def _below(bounds: str, n: int) -> Column:
+    """How many of the ``n`` bounds lie below the value."""
+    return sum((F.get(bounds, F.lit(i)) < F.col("value")).cast("int") for i in range(n))
 
 
-def quantile_cuts(counted: DataFrame, bins: int = BINS) -> DataFrame:
+def quantile_cuts(long: DataFrame, bins: int = BINS) -> DataFrame:
     """(feature, cuts): for k = 1 .. bins - 1 the smallest value with at least k / bins of all rows at or below it.
 
-    ``counted`` has (feature, value, n). The result is exact. Approximate quantiles divide each feature's
-    values into ranges first, so that no task has to sort a whole feature.
+    ``long`` has (feature, value). The result is exact. Approximate quantiles mark a narrow range around each cut
+    first; only values inside these ranges are told apart, all others are just counted.
     """
-    steps = [k / RANGES for k in range(1, RANGES)]
-    marks = counted.groupBy("feature").agg(F.percentile_approx("value", steps, 10 * RANGES).alias("marks"))
-    ranged = counted.join(F.broadcast(marks), "feature").select("feature", "value", "n", _below("marks").alias("range"))
-    totals = ranged.groupBy("feature", "range").agg(F.sum("n").alias("rows"))  # at most RANGES rows a feature
-    offsets = totals.select(
-        "feature", "range", F.sum("rows").over(Window.partitionBy("feature")).alias("total"),
-        (F.sum("rows").over(Window.partitionBy("feature").orderBy("range")) - F.col("rows")).alias("before"))
-    reached = F.col("before") + F.sum("n").over(Window.partitionBy("feature", "range").orderBy("value"))
-    ranked = ranged.join(F.broadcast(offsets), ["feature", "range"]).withColumn("reached", reached)
-    numbers = F.sequence(F.lit(1), F.lit(bins - 1))
-    here = F.filter(numbers, lambda k: (F.col("reached") * bins >= k * F.col("total"))
+    margin = 2 / ACCURACY  # twice the error of an approximate quantile
+    steps = [min(1.0, max(0.0, k / bins + side)) for k in range(1, bins) for side in (-margin, margin)]
+    marks = long.groupBy("feature").agg(F.percentile_approx("value", steps, ACCURACY).alias("marks"))
+    stretch = long.join(F.broadcast(marks), "feature").withColumn("stretch", _below("marks", len(steps)))
+    # Odd stretches lie within a range. A mark itself ends its stretch, so it follows the values that are only counted.
+    near = (F.col("stretch") % 2 == 1) | F.array_contains("marks", F.col("value"))
+    counted = stretch.groupBy("feature", "stretch", F.when(near, F.col("value")).alias("value")).agg(F.count("*").alias("n"))
+    of_feature = Window.partitionBy("feature")
+    ranked = counted.select(
+        "feature", "value", "n", F.sum("n").over(of_feature).alias("total"),
+        F.sum("n").over(of_feature.orderBy("stretch", F.col("value").asc_nulls_first())).alias("reached"))
+    here = F.filter(F.sequence(F.lit(1), F.lit(bins - 1)), lambda k: (F.col("reached") * bins >= k * F.col("total"))
                     & ((F.col("reached") - F.col("n")) * bins < k * F.col("total")))
     cuts = ranked.select("feature", "value", F.explode(here).alias("k"))
     return cuts.groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("cuts"))
@@ -54,17 +57,17 @@ def monthly_drift(baseline: DataFrame, rows: DataFrame, features, bins: int = BI
 
     The baseline's quantiles bound the bins; a month's shares of the bins are compared with the baseline's.
     """
-    counted = _long(baseline, features).groupBy("feature", "value").agg(F.count("*").alias("n"))
-    cuts = quantile_cuts(counted, bins)
+    learned = _long(baseline, features)
+    cuts = storage.stored(quantile_cuts(learned, bins))
 
-    def binned(long: DataFrame, weight: Column, prefix: str, *keys: str) -> DataFrame:
-        placed = long.join(F.broadcast(cuts), "feature").withColumn("bin", _below("cuts"))  # one row of cuts a feature
-        per_bin = [F.sum(F.when(F.col("bin") == i, weight).otherwise(0)).alias(f"{prefix}{i}") for i in range(bins)]
-        return placed.groupBy("feature", *keys).agg(F.sum(weight).alias(f"{prefix}rows"), *per_bin)
+    def binned(long: DataFrame, prefix: str, *keys: str) -> DataFrame:
+        placed = long.join(F.broadcast(cuts), "feature").withColumn("bin", _below("cuts", bins - 1))  # one row of cuts a feature
+        per_bin = [F.count_if(F.col("bin") == i).alias(f"{prefix}{i}") for i in range(bins)]
+        return placed.groupBy("feature", *keys).agg(F.count("*").alias(f"{prefix}rows"), *per_bin)
 
-    expected = binned(counted, F.col("n"), "b").select("feature", _shares("b", bins).alias("b"))
+    expected = binned(learned, "b").select("feature", _shares("b", bins).alias("b"))
     month = F.trunc("date", "month").alias("month")
-    months = binned(_long(rows.where("date IS NOT NULL"), features, month), F.lit(1), "m", "month")
+    months = binned(_long(rows.where("date IS NOT NULL"), features, month), "m", "month")
     terms = F.zip_with("m", "b", lambda m, b: (m - b) * F.ln(m / b))
     return months.select("feature", "month", F.col("mrows").alias("rows"), _shares("m", bins).alias("m")).join(
         F.broadcast(expected), "feature").select(

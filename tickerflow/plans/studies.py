@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.operators import drift, features, merge, signals, studies
+from tickerflow.operators import dataset, drift, features, merge, signals, studies
 from tickerflow.plans import training
 from tickerflow.plans.context import Chain
 from tickerflow.plans.market import DAILY_PRICES_SQL, LABELED_FEATURES_SQL, THRESHOLD_LABELS_SQL
@@ -108,4 +108,4 @@ def feature_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each month's features have moved from the rows the model is trained on, to tell when to retrain."""
     c = Chain(spark, tables_dir)
     c.store_filled()
-    return drift.monthly_drift(c.positioned.where(F.col("position") < c.cut), c.filled, c.feature_names)
+    return drift.monthly_drift(dataset.earliest_rows(c.training_rows, c.cut), c.filled, c.feature_names)
