@@ -8,6 +8,7 @@ from tests.compare import data_dir
 from tickerflow.operators.prices import price_state
 from tickerflow.plans import market, news, text
 from tickerflow.plans.context import Chain
+from tickerflow.streaming import headlines
 
 
 def plan(df, mode: str = "formatted") -> str:
@@ -51,3 +52,10 @@ def test_merging_bars_into_a_history_deals_both_out_once(spark):
     assert plan(merged, "simple").count("Exchange hashpartitioning") == 1
     row = merged.first()
     assert (row.last.adj_close, row.first.adj_close, sorted(row.ids)) == (3.0, 1.0, [1, 2, 3])
+
+
+def test_new_headlines_are_told_from_earlier_ones_without_moving_their_texts(spark):
+    # Titles and urls made up for the test.
+    rows = spark.createDataFrame([("a", None), ("a", ""), ("ab", "c"), ("a", "bc")], "title string, url string")
+    assert rows.select(*headlines.fingerprint()).distinct().count() == 4
+    assert [f.dataType.simpleString() for f in rows.select(*headlines.fingerprint()).schema] == ["bigint", "bigint"]

@@ -9,7 +9,8 @@ response lands days after it was fetched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.sources import payloads as P
@@ -21,21 +22,23 @@ STREAM_ORDER = ("landed_at", "provider_rank", "payload_id", "position")
 HEADLINE_COLUMNS = ("source", "title", "url", "date")
 
 
+def fingerprint() -> list[Column]:
+    """128 bits that stand for a title and its url, so that earlier headlines are looked up without moving their texts."""
+    return [F.xxhash64(F.lit(i), "title", "url").alias(f"key_{i}") for i in (1, 2)]
+
+
 def ingest_batch(spark: SparkSession, responses: DataFrame, batch: str, out_path: str, rejects_path: str) -> None:
-    classified = P.classify_payloads(responses).persist()
+    classified = P.classify_payloads(responses).drop("body").persist()
     try:
         storage.write_batch(P.quarantine(classified), rejects_path, batch)
         candidates = P.article_rows(classified, keep_columns=("landed_at",)).withColumn(
             "provider_rank", P.provider_rank("source")
         )
-        firsts = P.first_headlines(candidates, STREAM_ORDER)
+        firsts = candidates.groupBy(*fingerprint()).agg(F.min(F.struct(*STREAM_ORDER, *HEADLINE_COLUMNS)).alias("first"))
         earlier = storage.read_batches(spark, out_path, exclude=batch)
         if earlier is not None:
-            seen = earlier.select("title", "url")
-            firsts = firsts.join(
-                seen, firsts["title"].eqNullSafe(seen["title"]) & firsts["url"].eqNullSafe(seen["url"]), "left_anti"
-            )
-        storage.write_batch(firsts.select(*HEADLINE_COLUMNS), out_path, batch)
+            firsts = firsts.join(earlier.select(*fingerprint()), ["key_1", "key_2"], "left_anti")
+        storage.write_batch(firsts.select(*[f"first.{c}" for c in HEADLINE_COLUMNS]), out_path, batch)
     finally:
         classified.unpersist()
 
