@@ -5,6 +5,7 @@ import datetime as dt
 import io
 
 from tests.compare import data_dir
+from tickerflow.operators import signals
 from tickerflow.operators.prices import price_state
 from tickerflow.plans import market, news, text
 from tickerflow.plans.context import Chain
@@ -54,6 +55,13 @@ def test_merging_bars_into_a_history_deals_both_out_once(spark):
     assert (row.last.adj_close, row.first.adj_close, sorted(row.ids)) == (3.0, 1.0, [1, 2, 3])
 
 
+def test_rows_of_each_symbols_latest_day_are_worked_out_once(spark):
+    df = spark.createDataFrame([("2024-01-01", "A"), ("2024-01-02", "A"), ("2024-01-01", "B"), (None, "B"), ("2024-01-03", None)], "date string, symbol string")
+    latest = signals.scoring_day_rows(df, per_symbol=True)
+    assert sorted(map(tuple, latest.collect())) == [("2024-01-01", "B"), ("2024-01-02", "A")]
+    assert "Join" not in latest._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_new_headlines_are_told_from_earlier_ones_without_moving_their_texts(spark):
     # Titles and urls made up for the test.
     rows = spark.createDataFrame([("a", None), ("a", ""), ("ab", "c"), ("a", "bc")], "title string, url string")
